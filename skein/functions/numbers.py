@@ -17,7 +17,7 @@ def double_text(value: Column | str) -> Column:
     col = F.col(value) if isinstance(value, str) else value
     text = col.cast("string")
     plain = F.regexp_replace(
-        F.regexp_replace(F.try_cast(col, "decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
+        F.regexp_replace(col.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
     return F.when(text.contains("E") & plain.isNotNull(), plain).otherwise(text)
 
 

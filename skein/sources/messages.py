@@ -24,12 +24,12 @@ EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
 def parse_integer(text: Column) -> Column:
     """bigint from strict integer text, null when the text is not one or overflows."""
-    return F.when(text.rlike(INTEGER_PATTERN), F.try_cast(text, "bigint"))
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 
 def parse_decimal(text: Column) -> Column:
     """Finite double from strict decimal text, else null (NaN, Infinity, n/a, overflow)."""
-    value = F.when(text.rlike(DECIMAL_PATTERN), F.try_cast(text, "double"))
+    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
