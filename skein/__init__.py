@@ -6,3 +6,11 @@ carry no order of their own; time operators take their clock as a column.
 """
 
 __all__ = ["session", "sources", "functions", "operators", "plans", "streaming", "sinks"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions shipped to Python workers (mapInPandas bodies, row functions) are
+# pickled with their code, so executors need not have this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -200,3 +200,16 @@ TOP_WORDS_PER_MINUTE_SQL = ("WITH w AS (" + WORDS_SQL + "), "
                             "AS INTEGER) AS rank FROM c) "
                             "SELECT to_timestamp(s) AS window_start, to_timestamp(s + 60) AS window_end, rank, word, ct "
                             "FROM r WHERE rank <= 3")
+
+
+def rich_setup_teardown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling word count whose tokenizer is a row function with per-task setup
+    and teardown (``skein.functions.rich``): one row per word occurrence with its
+    running count."""
+    from skein.functions.rich import SplitLine, apply_row_function
+    w = apply_row_function(text_lines(spark, data_dir), SplitLine, "seq long, pos int, word string",
+                           ["seq", "line"])
+    return rolling_word_counts(w)
+
+
+RICH_SETUP_TEARDOWN_SQL = WORDCOUNT_ROLLING_SQL
