@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skein.operators.scan import Agg, running
+from skein.operators.scan import ROWS_PER_BUCKET, Agg, bucket_plan, running
 
 _ALERT_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
@@ -101,10 +101,13 @@ def no_drop_alerts(df: DataFrame, key: str = "id", order: str | list[str] = "seq
         F.col(key).alias("key"), *[F.col(o).alias(a) for o, a in zip(order, ords)],
         F.unix_micros(clock).alias("clock"), F.col(value).cast("double").alias("temp"))
     prev = F.when(F.col("temp").isNotNull(), F.struct(*ords, "temp"))
-    with_prev = running(rows, ["key"], ords, [Agg("prev", "max", prev, inclusive=False)],
+    plan = scan_opts.pop("plan", None) or bucket_plan(rows, ords[0], scan_opts.get("rows_per_bucket", ROWS_PER_BUCKET),
+                                                     scan_opts.get("min_buckets") or 1)
+    scan_opts.pop("min_buckets", None)
+    with_prev = running(rows, ["key"], ords, [Agg("prev", "max", prev, inclusive=False)], plan=plan,
                         **scan_opts).withColumn("prev", F.col("prev.temp"))
     falls = F.coalesce(F.col("temp") < F.col("prev"), F.lit(False)).cast("int")
-    with_run = running(with_prev, ["key"], ords, [Agg("run", "sum", falls)], **scan_opts)
+    with_run = running(with_prev, ["key"], ords, [Agg("run", "sum", falls)], plan=plan, **scan_opts)
     # each run after the first starts with its fall; run k ends at the clock of run k+1's first row
     starts = with_run.groupBy("key", "run").agg(F.min(F.struct(*ords, "clock")).alias("first"))
     ends = starts.select("key", (F.col("run") - 1).alias("run"), F.col("first.clock").alias("run_end"))

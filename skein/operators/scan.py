@@ -86,18 +86,20 @@ def bucket_plan(df: DataFrame, order_col: str, rows_per_bucket: int, min_buckets
 
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *,
             rows_per_bucket: int = ROWS_PER_BUCKET, min_buckets: int | None = None,
-            bounds: tuple[int, int, int] | None = None) -> DataFrame:
+            bounds: tuple[int, int, int] | None = None, plan: tuple[int, int, int] | None = None) -> DataFrame:
     """Add one column per ``Agg``: its value over the key's rows up to each row.
 
     ``order`` lists the ordering columns; the first must be an integer column and
     is the one cut into buckets.  With ``keys`` empty the aggregate runs over all
     rows.  ``min_buckets`` defaults to twice the default parallelism for a
-    key-less scan (so no window holds all rows) and to one otherwise.
+    key-less scan (so no window holds all rows) and to one otherwise.  ``plan``
+    reuses the (low, width, n) of ``bucket_plan`` from an earlier scan over the
+    same rows, saving its statistics job.
     """
     spark = df.sparkSession
     if min_buckets is None:
         min_buckets = 2 * spark.sparkContext.defaultParallelism if not keys else 1
-    lo, width, n = bucket_plan(df, order[0], rows_per_bucket, min_buckets, bounds)
+    lo, width, n = plan or bucket_plan(df, order[0], rows_per_bucket, min_buckets, bounds)
 
     tmp = [f"__v{i}" for i in range(len(aggs))]
     base = df.select("*", *[a.value.alias(t) for a, t in zip(aggs, tmp)])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.operators.scan import Agg, running
+from skein.operators.scan import ROWS_PER_BUCKET, Agg, bucket_plan, running
 
 
 def sessionize(df: DataFrame, keys: list[str], time: str, gap: int, weight: str | None = None,
@@ -24,9 +24,12 @@ def sessionize(df: DataFrame, keys: list[str], time: str, gap: int, weight: str
     """
     w = F.col(weight) if weight else F.lit(1)
     base = df.select(*keys, time, w.cast("bigint").alias("__w"))
-    with_prev = running(base, keys, [time], [Agg("__prev", "max", F.col(time), inclusive=False)], **scan_opts)
+    plan = scan_opts.pop("plan", None) or bucket_plan(base, time, scan_opts.pop("rows_per_bucket", ROWS_PER_BUCKET),
+                                                     scan_opts.pop("min_buckets", None) or 1)
+    with_prev = running(base, keys, [time], [Agg("__prev", "max", F.col(time), inclusive=False)], plan=plan,
+                        **scan_opts)
     flagged = with_prev.withColumn(
         "__new", (F.col("__prev").isNull() | (F.col(time) - F.col("__prev") > F.lit(gap))).cast("int"))
-    numbered = running(flagged, keys, [time], [Agg("__session", "sum", F.col("__new"))], **scan_opts)
+    numbered = running(flagged, keys, [time], [Agg("__session", "sum", F.col("__new"))], plan=plan, **scan_opts)
     return numbered.groupBy(*keys, "__session").agg(
         F.min(time).alias("start"), F.max(time).alias("last"), F.sum("__w").alias("ct")).drop("__session")

@@ -28,9 +28,12 @@ def parse_integer(text: Column) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """Finite double from strict decimal text, else null (NaN, Infinity, n/a, overflow)."""
+    """Finite double from strict decimal text, else null (n/a, NaN, Infinity, overflow).
+
+    The pattern admits only digits, so the cast can give no NaN; a value too
+    large for a double becomes infinite and is rejected."""
     value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def parse_sensor_csv(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ("kafka_partition", "msg_offset")) -> DataFrame:
@@ -40,17 +43,28 @@ def parse_sensor_csv(df: DataFrame, value: str = "value", keep: tuple[str, ...]
     is strict integer text and the third, trimmed of white space, is a finite
     decimal.  Fields after the third are ignored; the id is kept exactly as
     written.  Bad lines have null id, ts and temp.
+
+    The steps are separate projections so that each field is split, matched and
+    cast once per line (Spark keeps a projection apart rather than repeat an
+    expensive expression it feeds several times).
     """
-    fields = F.split(F.col(value), ",", -1)
-    ts = parse_integer(F.get(fields, 1))
-    temp = parse_decimal(F.regexp_replace(F.get(fields, 2), EDGE_SPACE, ""))
-    good = F.col(value).isNotNull() & (F.size(fields) >= 3) & ts.isNotNull() & temp.isNotNull()
-    return df.select(
+    fields = df.select(*keep, F.split(F.col(value), ",", -1).alias("__f"), F.col(value).isNull().alias("__null"))
+    texts = fields.select(
+        *keep, "__null", F.size("__f").alias("__n"), F.get("__f", 0).alias("__id"),
+        F.get("__f", 1).alias("__ts"), F.regexp_replace(F.get("__f", 2), EDGE_SPACE, "").alias("__temp"))
+    typed = texts.select(*keep, "__null", "__n", "__id", parse_integer(F.col("__ts")).alias("__ts"),
+                         parse_decimal(F.col("__temp")).alias("__temp"))
+    flagged = typed.select(
+        *keep, "__id", "__ts", "__temp",
+        (~F.col("__null") & (F.col("__n") >= 3) & F.col("__ts").isNotNull() & F.col("__temp").isNotNull())
+        .alias("__good"))
+    good = F.col("__good")
+    return flagged.select(
         *keep,
         (~good).alias("is_bad"),
-        F.when(good, F.get(fields, 0)).alias("id"),
-        F.when(good, ts).alias("ts"),
-        F.when(good, temp).alias("temp"),
+        F.when(good, F.col("__id")).alias("id"),
+        F.when(good, F.col("__ts")).alias("ts"),
+        F.when(good, F.col("__temp")).alias("temp"),
     )
 
 
@@ -72,20 +86,23 @@ def decode_json_readings(df: DataFrame, value: str = "value", keep: tuple[str, .
     """
     obj = F.from_json(F.col(value), JSON_TEXT_SCHEMA,
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    parsed = df.select(*keep, F.col(value).alias("_value"), obj.alias("_o"))
-    ts = parse_integer(F.col("_o.ts"))
-    temp = parse_decimal(F.col("_o.temp"))
-    good = (
-        F.col("_value").isNotNull() & F.col("_o").isNotNull() & F.col("_o._corrupt").isNull()
-        & F.col("_o.id").isNotNull() & ts.isNotNull()
-        & (F.col("_o.temp").isNull() | temp.isNotNull())
-    )
-    return parsed.select(
+    parsed = df.select(*keep, F.col(value).isNull().alias("__null"), obj.alias("_o"))
+    fields = parsed.select(*keep, "__null", F.col("_o").isNull().alias("__no_obj"), "_o.id", "_o.ts", "_o.temp",
+                           "_o._corrupt")
+    typed = fields.select(*keep, "__null", "__no_obj", "id", "_corrupt",
+                          parse_integer(F.col("ts")).alias("__ts"), F.col("temp").isNull().alias("__no_temp"),
+                          parse_decimal(F.col("temp")).alias("__temp"))
+    flagged = typed.select(
+        *keep, "id", "__ts", "__temp",
+        (~F.col("__null") & ~F.col("__no_obj") & F.col("_corrupt").isNull() & F.col("id").isNotNull()
+         & F.col("__ts").isNotNull() & (F.col("__no_temp") | F.col("__temp").isNotNull())).alias("__good"))
+    good = F.col("__good")
+    return flagged.select(
         *keep,
         (~good).alias("is_bad"),
-        F.when(good, F.col("_o.id")).alias("id"),
-        F.when(good, ts).alias("ts"),
-        F.when(good, temp).alias("temp"),
+        F.when(good, F.col("id")).alias("id"),
+        F.when(good, F.col("__ts")).alias("ts"),
+        F.when(good, F.col("__temp")).alias("temp"),
     )
 
 
