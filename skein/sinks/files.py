@@ -1,13 +1,15 @@
 """Headerless CSV file tables.
 
 Writing and reading use the same options so that every value reads back
-unchanged: white space at either end is kept (and such values are quoted),
-values holding a comma or quote are quoted, and a null is an empty field.
+unchanged: white space at either end is kept, values holding a comma or quote are
+quoted, a null is an empty field and an empty string is a quoted empty field
+(``""``), so the two stay apart.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Options shared by the CSV writer and reader.
 CSV_OPTIONS = {
@@ -15,7 +17,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "escape": '"',
 }
 
@@ -28,12 +29,20 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     writer.option("quoteAll", "false").csv(path)
 
 
+#: Stands for a quoted empty field while reading, so that it is not taken for a null.
+EMPTY_MARK = "\u0000"
+
+
 def csv_table(spark: SparkSession, path: str, schema: str, view: str | None = None) -> DataFrame:
     """Read headerless CSV files with an explicit schema, optionally as a named view."""
     reader = spark.read.schema(schema)
     for key, value in CSV_OPTIONS.items():
         reader = reader.option(key, value)
-    df = reader.option("mode", "PERMISSIVE").csv(path)
+    raw = reader.option("mode", "PERMISSIVE").option("emptyValue", EMPTY_MARK).csv(path)
+    df = raw.select(*[
+        (F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)) if f.dataType.typeName() == "string"
+         else F.col(f.name)).alias(f.name)
+        for f in raw.schema.fields])
     if view:
         df.createOrReplaceTempView(view)
     return df

@@ -1,5 +1,10 @@
 import os
 import tempfile
+import time
+
+# collected timestamps are naive datetimes in the process's zone; make it UTC
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 from pyspark.sql import SparkSession
@@ -17,6 +22,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", ckpt)
         .config("spark.driver.memory", "4g")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -40,3 +46,8 @@ def small_dir(data_root):
 @pytest.fixture(scope="session")
 def mid_dir(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    return os.path.join(data_root, "odd")
