@@ -15,7 +15,7 @@ def parse_sensor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_sensor_csv(topic(spark, data_dir, "sensor-csv"))
 
 
-def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad sensor-csv records with their partition, offset and raw value."""
     msgs = topic(spark, data_dir, "sensor-csv")
     parsed = parse_sensor_csv(msgs, keep=("kafka_partition", "msg_offset", "value"))
@@ -229,3 +229,11 @@ SELECT seq, id, ts, temp, pt FROM (
   SELECT *, row_number() OVER (PARTITION BY id, ts, temp ORDER BY seq) AS n FROM readings)
 WHERE n = 1
 """
+
+SENSOR_CSV_QUARANTINE_SQL = r"""
+WITH p AS (""" + PARSE_SENSOR_LINES_SQL + r""")
+SELECT p.kafka_partition, p.msg_offset, m.value
+FROM p JOIN messages m ON m.topic = 'sensor-csv' AND m.kafka_partition = p.kafka_partition
+                       AND m.msg_offset = p.msg_offset
+WHERE p.is_bad
+"""

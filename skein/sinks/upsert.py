@@ -5,10 +5,10 @@ every update, and every earlier row whose key no update names -- as a plain
 anti-join plus union, which Spark runs as one shuffle on the key.  Applying the
 same updates twice gives the same image, so a replayed batch is harmless.
 
-``VersionedTable`` keeps that image on shared storage for streaming jobs: each
-micro-batch writes a new version folder named by its batch id, computed from
-the newest version before it, so a retried batch rewrites its own version
-instead of applying twice.
+``VersionedTable`` keeps such a table on shared storage for streaming jobs:
+each micro-batch writes its own updates under its batch id, so a retried batch
+rewrites its own rows instead of applying twice, and readers take the newest
+row per key.
 """
 
 from __future__ import annotations
@@ -34,40 +34,49 @@ def upsert_image(existing: DataFrame, updates: DataFrame, keys: list[str]) -> Da
 
 
 class VersionedTable:
-    """A keyed table on shared storage, updated by upsert once per batch id."""
+    """A keyed table on shared storage, updated by upsert once per batch id.
+
+    Each batch writes only its own rows, one per key, into the partition
+    ``batch_id=<id>`` (a retried batch overwrites that partition); the table's
+    contents are, per key, the row of the greatest batch id.  So an update costs
+    the size of the batch, not of the table, and reading is one aggregation by
+    key with map-side partial results.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], schema):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
-        self.schema = schema
-
-    def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+        self.schema = schema if not isinstance(schema, str) else spark.createDataFrame([], schema).schema
+        self.values = [f for f in self.schema.fieldNames() if f not in keys]
+
+    def _write(self, df: DataFrame, batch_id: int) -> None:
+        (df.select(*self.schema.fieldNames()).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.path))
+
+    def _deltas(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except Exception as exc:  # nothing written yet
+            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return None
+            raise
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The newest complete version (older than ``before`` when given)."""
-        versions = [v for v in self._versions() if before is None or v < before]
-        if not versions:
+        """The table as of all batches (or of those older than ``before``)."""
+        deltas = self._deltas()
+        if deltas is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={versions[-1]}")
+        if before is not None:
+            deltas = deltas.where(F.col("batch_id") < before)
+        latest = latest_per_key(deltas, self.keys, "batch_id", self.values)
+        return latest.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
     def seed(self, df: DataFrame) -> None:
-        """Write the initial contents as version -1."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/v=-1")
+        """Write the initial contents as batch -1."""
+        self._write(df, -1)
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        """Apply one batch of updates (one row per key) as version ``batch_id``."""
-        image = upsert_image(self.read(before=batch_id), updates, self.keys)
-        image.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
+        """Apply one batch of updates (at most one row per key) as batch ``batch_id``."""
+        self._write(updates, batch_id)
