@@ -84,6 +84,20 @@ def bucket_plan(df: DataFrame, order_col: str, rows_per_bucket: int, min_buckets
     return int(lo), int(width), n
 
 
+def column_bounds(df: DataFrame, *cols: str) -> tuple[int, dict[str, tuple]]:
+    """Row count and (min, max) of each named column, in one aggregate job.
+
+    Scans over rows derived from ``df`` can share these as their ``bounds``: the
+    bounds only balance the buckets, so any derived table whose order values
+    fall in the same range is served by them.
+    """
+    aggs = [F.count(F.lit(1))]
+    for c in cols:
+        aggs += [F.min(c), F.max(c)]
+    row = df.agg(*aggs).first()
+    return row[0], {c: (row[1 + 2 * i], row[2 + 2 * i]) for i, c in enumerate(cols)}
+
+
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *,
             rows_per_bucket: int = ROWS_PER_BUCKET, min_buckets: int | None = None,
             bounds: tuple[int, int, int] | None = None, plan: tuple[int, int, int] | None = None) -> DataFrame:

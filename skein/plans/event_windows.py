@@ -17,7 +17,7 @@ from skein.operators.eventtime import (
     late_rows,
     window_columns,
 )
-from skein.operators.scan import Agg, running
+from skein.operators.scan import Agg, column_bounds, running
 from skein.operators.sessions import sessionize
 from skein.sources.tables import readings
 
@@ -114,16 +114,21 @@ def window_emissions(df: DataFrame, size: int, delay: int, lateness: int) -> Dat
     (``trigger_seq`` null).
     """
     base = df.select("seq", "id", "ts")
-    rows = counted_window_rows(base, size, None, delay, lateness)
+    count, ranges = column_bounds(base, "seq", "ts")
+    (seq_lo, seq_hi), (ts_lo, ts_hi) = ranges["seq"], ranges["ts"]
+    by_seq = (seq_lo, seq_hi, count)
+    rows = counted_window_rows(base, size, None, delay, lateness, bounds=by_seq)
     # running count of counted rows within each (id, window)
-    rows = running(rows.select("seq", "id", "w_start"), ["id", "w_start"], ["seq"], [Agg("n", "count", F.lit(1))])
+    rows = running(rows.select("seq", "id", "w_start"), ["id", "w_start"], ["seq"], [Agg("n", "count", F.lit(1))],
+                   bounds=by_seq)
     summary = rows.groupBy("id", "w_start").agg(F.min("seq").alias("c1"), F.count(F.lit(1)).alias("total"))
     # the window starting at s is passed once a row with ts >= s + size + delay has
     # arrived; per distinct ts, the first arrival carrying it
     first_at = base.groupBy("ts").agg(F.min("seq").alias("first_seq"))
     reach = first_at.select((F.col("ts") - F.lit(delay + size)).alias("reach_start"),
                             F.col("first_seq").alias("reach_seq"))
-    fire = _first_reach(summary.select("w_start").distinct(), reach)
+    span = None if ts_lo is None else (-ts_hi - 1, -ts_lo + size + delay + 1, 2 * (ts_hi - ts_lo + size + delay + 2))
+    fire = _first_reach(summary.select("w_start").distinct(), reach, span)
     summary = summary.join(fire, "w_start", "left").withColumn(
         "f", F.when(F.col("reach_seq").isNotNull(), F.greatest("reach_seq", "c1")))
     at_fire = (rows.join(summary.select("id", "w_start", "f"), ["id", "w_start"])
@@ -139,7 +144,7 @@ def window_emissions(df: DataFrame, size: int, delay: int, lateness: int) -> Dat
     return out.select("id", *window_columns("w_start", size), "trigger_seq", "ct")
 
 
-def _first_reach(bounds: DataFrame, reach: DataFrame) -> DataFrame:
+def _first_reach(bounds: DataFrame, reach: DataFrame, span: tuple[int, int, int] | None = None) -> DataFrame:
     """For each window start s: the smallest reach_seq among reach_start >= s.
 
     ``reach`` lists, per distinct event time, the first arrival at or after which
@@ -150,7 +155,8 @@ def _first_reach(bounds: DataFrame, reach: DataFrame) -> DataFrame:
     marks = bounds.select((-F.col("w_start")).alias("k"), F.lit(1).alias("is_bound"),
                           F.lit(None).cast("bigint").alias("reach_seq"))
     points = reach.select((-F.col("reach_start")).alias("k"), F.lit(0).alias("is_bound"), "reach_seq")
-    scanned = running(marks.unionByName(points), [], ["k", "is_bound"], [Agg("best", "min", F.col("reach_seq"))])
+    scanned = running(marks.unionByName(points), [], ["k", "is_bound"], [Agg("best", "min", F.col("reach_seq"))],
+                      bounds=span)
     return scanned.where(F.col("is_bound") == 1).select((-F.col("k")).alias("w_start"), F.col("best").alias("reach_seq"))
 
 
@@ -162,10 +168,12 @@ def late_window_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def eventtime_peer_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative count per sensor in event-time order under an ascending watermark;
     rows with equal ts share one count and late rows give no row."""
-    base = arrival_watermark(readings(spark, data_dir).select("seq", "id", "ts"), delay=0)
+    r = readings(spark, data_dir).select("seq", "id", "ts")
+    count, ranges = column_bounds(r, "seq", "ts")
+    base = arrival_watermark(r, delay=0, bounds=(*ranges["seq"], count))
     kept = base.where(F.col("wm").isNull() | (F.col("ts") >= F.col("wm"))).select("seq", "id", "ts")
     per_ts = kept.groupBy("id", "ts").agg(F.count(F.lit(1)).alias("c"))
-    cum = running(per_ts, ["id"], ["ts"], [Agg("ct", "sum", F.col("c"))])
+    cum = running(per_ts, ["id"], ["ts"], [Agg("ct", "sum", F.col("c"))], bounds=(*ranges["ts"], count))
     return kept.join(cum.select("id", "ts", "ct"), ["id", "ts"]).select("seq", "id", "ts", "ct")
 
 
@@ -177,10 +185,12 @@ def session_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
     sensor, a new session starting where the event-time gap exceeds 5 s.
     """
     gap = 5
-    base = arrival_watermark(readings(spark, data_dir).select("seq", "id", "ts"), delay=2)
+    r = readings(spark, data_dir).select("seq", "id", "ts")
+    count, ranges = column_bounds(r, "seq", "ts")
+    base = arrival_watermark(r, delay=2, bounds=(*ranges["seq"], count))
     kept = base.where(F.col("wm").isNull() | (F.col("ts") + F.lit(gap) > F.col("wm")))
     per_ts = kept.groupBy("id", "ts").agg(F.count(F.lit(1)).alias("c"))
-    sessions = sessionize(per_ts, ["id"], "ts", gap, weight="c")
+    sessions = sessionize(per_ts, ["id"], "ts", gap, weight="c", bounds=(*ranges["ts"], count))
     return sessions.select(
         "id", F.timestamp_seconds("start").alias("window_start"),
         F.timestamp_seconds(F.col("last") + F.lit(gap)).alias("window_end"), "ct")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.tokens import explode_words
-from skein.operators.scan import Agg, running
+from skein.operators.scan import Agg, column_bounds, running
 from skein.operators.sessions import sessionize
 from skein.operators.topn import top_n_per_key
 from skein.sinks.upsert import upsert_image
@@ -115,10 +115,12 @@ def slide_proctime_wordcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_proctime_wordcount(spark: SparkSession, data_dir: str, gap_seconds: int = 5) -> DataFrame:
     """Word count per processing-time session (a gap of more than 5 s starts a new one)."""
-    w = words(spark, data_dir, keep=("pt",))
-    per_time = w.groupBy("word", F.unix_micros("pt").alias("t")).agg(F.count(F.lit(1)).alias("c"))
+    lines = text_lines(spark, data_dir).select("line", F.unix_micros("pt").alias("t"))
+    count, ranges = column_bounds(lines, "t")
+    w = explode_words(lines, keep=("t",))
+    per_time = w.groupBy("word", "t").agg(F.count(F.lit(1)).alias("c"))
     gap = gap_seconds * 1_000_000
-    s = sessionize(per_time, ["word"], "t", gap, weight="c")
+    s = sessionize(per_time, ["word"], "t", gap, weight="c", bounds=(*ranges["t"], count))
     return s.select("word", F.timestamp_micros("start").alias("window_start"),
                     F.timestamp_micros(F.col("last") + F.lit(gap)).alias("window_end"), "ct")
 
