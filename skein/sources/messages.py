@@ -22,6 +22,18 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
 
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """The same rows, with each column computed once per row.
+
+    Catalyst pushes later filters below projections by inlining the projected
+    expressions into the filter condition, so an expensive column (a parse, a
+    regular expression) used by a filter is evaluated again for the filter.  A
+    one-row generator over the columns is a fence filters cannot cross: the
+    columns are computed once, below it, and filters apply above it.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def parse_integer(text: Column) -> Column:
     """bigint from strict integer text, null when the text is not one or overflows."""
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
@@ -59,13 +71,13 @@ def parse_sensor_csv(df: DataFrame, value: str = "value", keep: tuple[str, ...]
         (~F.col("__null") & (F.col("__n") >= 3) & F.col("__ts").isNotNull() & F.col("__temp").isNotNull())
         .alias("__good"))
     good = F.col("__good")
-    return flagged.select(
+    return evaluate_once(flagged.select(
         *keep,
         (~good).alias("is_bad"),
         F.when(good, F.col("__id")).alias("id"),
         F.when(good, F.col("__ts")).alias("ts"),
         F.when(good, F.col("__temp")).alias("temp"),
-    )
+    ))
 
 
 #: JSON readings are decoded with every field as text; numbers may be quoted.
@@ -97,13 +109,13 @@ def decode_json_readings(df: DataFrame, value: str = "value", keep: tuple[str, .
         (~F.col("__null") & ~F.col("__no_obj") & F.col("_corrupt").isNull() & F.col("id").isNotNull()
          & F.col("__ts").isNotNull() & (F.col("__no_temp") | F.col("__temp").isNotNull())).alias("__good"))
     good = F.col("__good")
-    return flagged.select(
+    return evaluate_once(flagged.select(
         *keep,
         (~good).alias("is_bad"),
         F.when(good, F.col("id")).alias("id"),
         F.when(good, F.col("__ts")).alias("ts"),
         F.when(good, F.col("__temp")).alias("temp"),
-    )
+    ))
 
 
 def explode_comma_words(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
