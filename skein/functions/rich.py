@@ -67,8 +67,9 @@ def apply_row_function(df: DataFrame, factory, schema: str, columns: list[str])
         try:
             for pdf in batches:
                 out: list[tuple] = []
-                for row in pdf.to_dict("records"):
-                    out.extend(fn.process(row))
+                cols = list(pdf.columns)
+                for values in zip(*(pdf[c].tolist() for c in cols)):
+                    out.extend(fn.process(dict(zip(cols, values))))
                 yield pd.DataFrame(out, columns=names)
         finally:
             fn.close()

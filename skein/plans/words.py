@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.functions.tokens import explode_words
+from skein.functions.tokens import explode_words, split_words
 from skein.operators.scan import Agg, column_bounds, running
 from skein.operators.sessions import sessionize
 from skein.operators.topn import top_n_per_key
@@ -53,15 +53,23 @@ def stopword_wordcount(spark: SparkSession, data_dir: str, stop_word: str = "hel
     return w.where(F.col("word") != F.lit(stop_word)).groupBy("word").agg(F.count(F.lit(1)).alias("ct"))
 
 
-def rolling_word_counts(w: DataFrame) -> DataFrame:
+def word_bounds(lines: DataFrame, line: str = "line") -> tuple[int, int, int]:
+    """(min seq, max seq, number of words) of a line table, without exploding it."""
+    row = lines.agg(F.min("seq"), F.max("seq"), F.sum(F.coalesce(F.size(split_words(line)), F.lit(0)))).first()
+    return row[0], row[1], int(row[2] or 0)
+
+
+def rolling_word_counts(w: DataFrame, bounds: tuple[int, int, int] | None = None) -> DataFrame:
     """seq, pos, word, ct = occurrences of the word up to (seq, pos)."""
-    out = running(w.select("seq", "pos", "word"), ["word"], ["seq", "pos"], [Agg("ct", "count", F.lit(1))])
+    out = running(w.select("seq", "pos", "word"), ["word"], ["seq", "pos"], [Agg("ct", "count", F.lit(1))],
+                  bounds=bounds)
     return out.select("seq", "pos", "word", "ct")
 
 
 def wordcount_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count per word, one output row per occurrence."""
-    return rolling_word_counts(words(spark, data_dir))
+    lines = text_lines(spark, data_dir)
+    return rolling_word_counts(explode_words(lines), word_bounds(lines))
 
 
 def resumable_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +78,8 @@ def resumable_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     The streaming job (``skein.streaming.wordcount``) keeps the counts in
     checkpointed state and continues after a restart; its output equals this
     uninterrupted batch result for any stop point."""
-    return rolling_word_counts(words(spark, data_dir))
+    lines = text_lines(spark, data_dir)
+    return rolling_word_counts(explode_words(lines), word_bounds(lines))
 
 
 def first_seen_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,9 +218,9 @@ def rich_setup_teardown(spark: SparkSession, data_dir: str) -> DataFrame:
     and teardown (``skein.functions.rich``): one row per word occurrence with its
     running count."""
     from skein.functions.rich import SplitLine, apply_row_function
-    w = apply_row_function(text_lines(spark, data_dir), SplitLine, "seq long, pos int, word string",
-                           ["seq", "line"])
-    return rolling_word_counts(w)
+    lines = text_lines(spark, data_dir)
+    w = apply_row_function(lines, SplitLine, "seq long, pos int, word string", ["seq", "line"])
+    return rolling_word_counts(w, word_bounds(lines))
 
 
 RICH_SETUP_TEARDOWN_SQL = WORDCOUNT_ROLLING_SQL
