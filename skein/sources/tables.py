@@ -90,3 +90,8 @@ def topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Records of one topic of the message log (the filter reaches the scan)."""
     from pyspark.sql import functions as F
     return messages(spark, data_dir).where(F.col("topic") == name)
+
+
+def from_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType = READINGS) -> DataFrame:
+    """A DataFrame of literal records with an explicit schema."""
+    return spark.createDataFrame(rows, schema)

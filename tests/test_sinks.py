@@ -60,3 +60,24 @@ def test_json_messages_and_document_ids(spark):
     bulk = bulk_index_lines(df, "idx", json_value("id", "temp"), document_id("job", "seq")).first().bulk
     action, body = bulk.split("\n")
     assert json.loads(action)["index"]["_id"] == "job_1" and json.loads(body)["id"] == "s1"
+
+
+def test_hash_fields_and_topic_messages(spark):
+    from skein.sinks.keyvalue import hash_fields, write_hash
+    from skein.sinks.topics import topic_messages
+    df = spark.createDataFrame([(1, "a", 1.0), (2, "a", None), (3, "b", 30.0), (4, "a", 2.5)],
+                               "seq long, id string, temp double")
+    fields = hash_fields(df, "id", "temp", "seq")
+    assert sorted(tuple(r) for r in fields.collect()) == [("a", "2.5"), ("b", "30.0")]
+    sent = spark.sparkContext.accumulator(0)
+
+    def send(pairs):
+        for _ in pairs:
+            sent.add(1)
+
+    write_hash(fields, send)
+    assert sent.value == 2
+    msgs = topic_messages(df, ["id", "temp"], key_col="id").collect()
+    assert [json.loads(m.value)["id"] for m in msgs] == ["a", "a", "b", "a"]
+    csv_msgs = topic_messages(df, ["id", "temp"], fmt="csv").collect()
+    assert csv_msgs[0].value == "a,1.0" and csv_msgs[0].key is None
