@@ -63,7 +63,7 @@ def test_first_seen_batches_replay(spark, tmp_path):
     words = explode_words(spark.createDataFrame(rows, TEXT_LINES))
     want = sorted((r.word, r.first_seq) for r in words.groupBy("word").agg(F.min("seq").alias("first_seq"))
                   .where(F.col("word") != "drei").collect())
-    assert got == want
+    assert want and got == want
 
 
 def test_update_mode_counts_into_versioned_table(spark, tmp_path):
@@ -90,3 +90,32 @@ def test_combined_threshold_stream_runs(spark, tmp_path):
     q.stop()
     got = spark.sql("SELECT * FROM cheap_counts").collect()
     assert sum(r.ct for r in got if r.window_start.timestamp() == 1_000 - 1_000 % 5) >= 1
+
+
+def test_no_drop_stream_matches_batch(spark, tmp_path):
+    from skein.operators.alerts import no_drop_alerts
+    from skein.streaming.alerts import no_drop_alert_stream
+    rnd = random.Random(11)
+    rows, t = [], 0
+    for i in range(300):
+        # made-up readings of a few sensors, one of them hot
+        t += rnd.randrange(0, 3_000_000)
+        rows.append((i, "hot" if rnd.random() < 0.4 else f"s{rnd.randrange(4)}",
+                     None if rnd.random() < 0.03 else float(rnd.randrange(4)), T0 + dt.timedelta(microseconds=t)))
+    schema = "seq long, id string, temp double, pt timestamp"
+    src = str(tmp_path / "r")
+    for lo in range(0, 300, 60):
+        spark.createDataFrame(rows[lo:lo + 60], schema).coalesce(1).write.mode("append").parquet(src)
+    # a reading far in the future moves the clock past every pending timer
+    end = [(10_000, "__end__", 0.0, T0 + dt.timedelta(days=1))]
+    spark.createDataFrame(end, schema).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    q = (no_drop_alert_stream(stream).writeStream.format("memory").queryName("no_drop_stream")
+         .option("checkpointLocation", str(tmp_path / "c")).outputMode("append")
+         .trigger(availableNow=True).start())
+    q.awaitTermination(180)
+    q.stop()
+    got = sorted((r.id, r.armed_at) for r in spark.sql("SELECT * FROM no_drop_stream").collect()
+                 if r.id != "__end__")
+    want = sorted((r.id, r.armed_at) for r in no_drop_alerts(spark.createDataFrame(rows, schema)).collect())
+    assert want and got == want
