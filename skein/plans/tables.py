@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from skein.functions.tokens import count_parts
 from skein.functions.udf import mean_aggregate, register_id_functions
+from skein.operators.scan import column_bounds
+from skein.operators.sessions import sessionize
 from skein.sources.tables import readings, table_path
 
 #: Declares the stored readings as a table with a fixed schema.
@@ -68,15 +70,28 @@ def sql_hop_proctime_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(SQL_HOP_PROCTIME_COUNT, rows=readings(spark, data_dir).select("id", "pt"))
 
 
-def sql_session_proctime_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SQL count per sensor per processing-time session with a 5 s gap.
-
-    Sessions are first merged inside each input partition, so a hot sensor
-    reaches the shuffle as a few partial sessions per task."""
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+def sql_session_proctime_count_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per sensor per processing-time session (5 s gap), as SQL text with
+    ``session_window``; the same rows as ``sql_session_proctime_count``."""
     return spark.sql(SQL_SESSION_PROCTIME_COUNT, rows=readings(spark, data_dir).select("id", "pt"))
 
 
+def sql_session_proctime_count(spark: SparkSession, data_dir: str, gap_seconds: int = 5) -> DataFrame:
+    """Count per sensor per processing-time session with a 5 s gap.
+
+    Spark plans the SQL form (``sql_session_proctime_count_text``) by sorting all
+    rows of a sensor in one task, so a sensor sending a large share of the
+    readings would hold up the job.  This runs the same grouping through the
+    bucketed session operator, which splits a busy sensor across tasks."""
+    r = readings(spark, data_dir).select("id", F.unix_micros("pt").alias("t"))
+    count, ranges = column_bounds(r, "t")
+    per_t = r.groupBy("id", "t").agg(F.count(F.lit(1)).alias("c"))
+    gap = gap_seconds * 1_000_000
+    s = sessionize(per_t, ["id"], "t", gap, weight="c", bounds=(*ranges["t"], count))
+    return s.select("id", F.timestamp_micros("start").alias("window_start"),
+                    F.timestamp_micros(F.col("last") + F.lit(gap)).alias("window_end"), "ct")
+
+
 def window_apply_temps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's 10 s processing-time windows with all their rows handed to a
     window function: the count and the temperatures in arrival order."""
@@ -165,3 +180,5 @@ SELECT seq, pos, word, CAST(length(word) AS INTEGER) AS len FROM u
 """
 
 AVG_TEMP_PER_SENSOR_SQL = "SELECT id, avg(temp) AS avg_temp FROM readings GROUP BY id"
+
+SQL_SESSION_PROCTIME_COUNT_TEXT_SQL = SQL_SESSION_PROCTIME_COUNT_SQL
