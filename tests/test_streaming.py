@@ -119,3 +119,27 @@ def test_no_drop_stream_matches_batch(spark, tmp_path):
                  if r.id != "__end__")
     want = sorted((r.id, r.armed_at) for r in no_drop_alerts(spark.createDataFrame(rows, schema)).collect())
     assert want and got == want
+
+
+def test_minmax_changelog_stream_matches_batch(spark, small_dir, tmp_path):
+    from skein.plans.rolling import json_minmax_changelog
+    from skein.sources.messages import decode_json_readings
+    from skein.sources.tables import topic
+    from skein.streaming.changelog import minmax_changelog_stream
+    decoded = decode_json_readings(topic(spark, small_dir, "sensor-json"),
+                                   keep=("kafka_partition", "msg_offset", "msg_ts")).where(~F.col("is_bad"))
+    rows = decoded.drop("is_bad").orderBy("msg_ts", "kafka_partition", "msg_offset").collect()
+    schema = decoded.drop("is_bad").schema
+    src = str(tmp_path / "j")
+    third = len(rows) // 3 + 1
+    for lo in range(0, len(rows), third):
+        spark.createDataFrame(rows[lo:lo + third], schema).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    q = (minmax_changelog_stream(stream).writeStream.format("memory").queryName("minmax_log")
+         .option("checkpointLocation", str(tmp_path / "c")).outputMode("append")
+         .trigger(availableNow=True).start())
+    q.awaitTermination(180)
+    q.stop()
+    got = sorted(tuple(r) for r in spark.sql("SELECT * FROM minmax_log").collect())
+    want = sorted(tuple(r) for r in json_minmax_changelog(spark, small_dir).collect())
+    assert want and got == want
