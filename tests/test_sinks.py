@@ -81,3 +81,11 @@ def test_hash_fields_and_topic_messages(spark):
     assert [json.loads(m.value)["id"] for m in msgs] == ["a", "a", "b", "a"]
     csv_msgs = topic_messages(df, ["id", "temp"], fmt="csv").collect()
     assert csv_msgs[0].value == "a,1.0" and csv_msgs[0].key is None
+
+
+def test_labelled_output(spark):
+    from skein.sinks.console import labelled
+    df = spark.createDataFrame([("a", 1.0)], "id string, temp double")
+    assert labelled(df, "high").columns == ["label", "id", "temp"]
+    assert labelled(df, "high").first().label == "high"
+    assert labelled(df, None).columns == ["id", "temp"]
