@@ -143,3 +143,25 @@ def test_minmax_changelog_stream_matches_batch(spark, small_dir, tmp_path):
     got = sorted(tuple(r) for r in spark.sql("SELECT * FROM minmax_log").collect())
     want = sorted(tuple(r) for r in json_minmax_changelog(spark, small_dir).collect())
     assert want and got == want
+
+
+def test_lateness_writer_matches_batch(spark, small_dir, tmp_path):
+    from skein.plans.event_windows import late_rows_diverted, late_window_counts
+    from skein.sources.tables import READINGS
+    from skein.streaming.lateness import LatenessWriter
+    rows = spark.read.parquet(f"{small_dir}/readings.parquet").orderBy("seq").collect()
+    src = str(tmp_path / "r")
+    step = len(rows) // 4 + 1
+    for lo in range(0, len(rows), step):
+        spark.createDataFrame(rows[lo:lo + step], READINGS).coalesce(1).write.mode("append").parquet(src)
+    writer = LatenessWriter(spark, str(tmp_path / "out"), size=30, slide=5, delay=2, lateness=2)
+    stream = spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 1).parquet(src)
+    q = (stream.writeStream.foreachBatch(writer).option("checkpointLocation", str(tmp_path / "c"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    q.stop()
+    writer(spark.createDataFrame(rows[:step], READINGS), 0)  # a retried first batch changes nothing
+    got = sorted(tuple(r) for r in writer.window_counts().collect())
+    assert got == sorted(tuple(r) for r in late_window_counts(spark, small_dir).collect())
+    late = sorted(r.seq for r in writer.late_rows().collect())
+    assert late == sorted(r.seq for r in late_rows_diverted(spark, small_dir).collect())
