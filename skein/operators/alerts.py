@@ -33,7 +33,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skein.operators.scan import ROWS_PER_BUCKET, Agg, bucket_plan, running
+from skein.operators import scan as scan_module
+from skein.operators.scan import Agg, bucket_plan, running
 
 _ALERT_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
@@ -101,8 +102,8 @@ def no_drop_alerts(df: DataFrame, key: str = "id", order: str | list[str] = "seq
         F.col(key).alias("key"), *[F.col(o).alias(a) for o, a in zip(order, ords)],
         F.unix_micros(clock).alias("clock"), F.col(value).cast("double").alias("temp"))
     prev = F.when(F.col("temp").isNotNull(), F.struct(*ords, "temp"))
-    plan = scan_opts.pop("plan", None) or bucket_plan(rows, ords[0], scan_opts.get("rows_per_bucket", ROWS_PER_BUCKET),
-                                                     scan_opts.get("min_buckets") or 1)
+    per_bucket = scan_opts.get("rows_per_bucket") or scan_module.ROWS_PER_BUCKET
+    plan = scan_opts.pop("plan", None) or bucket_plan(rows, ords[0], per_bucket, scan_opts.get("min_buckets") or 1)
     scan_opts.pop("min_buckets", None)
     with_prev = running(rows, ["key"], ords, [Agg("prev", "max", prev, inclusive=False)], plan=plan,
                         **scan_opts).withColumn("prev", F.col("prev.temp"))

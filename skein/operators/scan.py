@@ -27,7 +27,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Default target of rows per (key, bucket) task slice.
+#: Default target of rows per (key, bucket) task slice; read at call time, so a
+#: deployment can tune it for its executors.
 ROWS_PER_BUCKET = 1_000_000
 #: Upper bound on buckets; the bucket prefix table of a key-less scan is broadcast,
 #: so this bounds what is broadcast (a few MB at most).
@@ -99,7 +100,7 @@ def column_bounds(df: DataFrame, *cols: str) -> tuple[int, dict[str, tuple]]:
 
 
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *,
-            rows_per_bucket: int = ROWS_PER_BUCKET, min_buckets: int | None = None,
+            rows_per_bucket: int | None = None, min_buckets: int | None = None,
             bounds: tuple[int, int, int] | None = None, plan: tuple[int, int, int] | None = None) -> DataFrame:
     """Add one column per ``Agg``: its value over the key's rows up to each row.
 
@@ -113,6 +114,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
     spark = df.sparkSession
     if min_buckets is None:
         min_buckets = 2 * spark.sparkContext.defaultParallelism if not keys else 1
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     lo, width, n = plan or bucket_plan(df, order[0], rows_per_bucket, min_buckets, bounds)
 
     tmp = [f"__v{i}" for i in range(len(aggs))]

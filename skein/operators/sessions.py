@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.operators.scan import ROWS_PER_BUCKET, Agg, bucket_plan, running
+from skein.operators import scan as scan_module
+from skein.operators.scan import Agg, bucket_plan, running
 
 
 def sessionize(df: DataFrame, keys: list[str], time: str, gap: int, weight: str | None = None,
@@ -24,8 +25,8 @@ def sessionize(df: DataFrame, keys: list[str], time: str, gap: int, weight: str
     """
     w = F.col(weight) if weight else F.lit(1)
     base = df.select(*keys, time, w.cast("bigint").alias("__w"))
-    plan = scan_opts.pop("plan", None) or bucket_plan(base, time, scan_opts.pop("rows_per_bucket", ROWS_PER_BUCKET),
-                                                     scan_opts.pop("min_buckets", None) or 1,
+    per_bucket = scan_opts.pop("rows_per_bucket", None) or scan_module.ROWS_PER_BUCKET
+    plan = scan_opts.pop("plan", None) or bucket_plan(base, time, per_bucket, scan_opts.pop("min_buckets", None) or 1,
                                                      scan_opts.pop("bounds", None))
     with_prev = running(base, keys, [time], [Agg("__prev", "max", F.col(time), inclusive=False)], plan=plan,
                         **scan_opts)
