@@ -12,14 +12,14 @@ def _csv(spark, values):
 
 def test_csv_good_and_bad(spark):
     values = [
-        "sensor_1,1547718199,35.8",      # plain
-        "sensor_1,1547718199, 35.8\r",   # blanks and CR around temp
-        "sensor_1,1547718199,35.8,C",    # extra field ignored
+        "sensor_1,1748851200,35.8",      # plain
+        "sensor_1,1748851200, 35.8\r",   # blanks and CR around temp
+        "sensor_1,1748851200,35.8,C",    # extra field ignored
         " Sensor_1 ,7,-3",               # id kept as written
         ",7,1e2",                         # empty id, exponent
-        "sensor_1,1547718199",           # two fields
-        "sensor_1, 1547718199,35.8",     # blank before ts
-        "sensor_1,t1547718199,35.8",     # non-numeric ts
+        "sensor_1,1748851200",           # two fields
+        "sensor_1, 1748851200,35.8",     # blank before ts
+        "sensor_1,t1748851200,35.8",     # non-numeric ts
         "sensor_1,1,NaN",
         "sensor_1,1,n/a",
         "sensor_1,1,Infinity",
@@ -32,9 +32,9 @@ def test_csv_good_and_bad(spark):
     got = _csv(spark, values)
     good = {k: (r.id, r.ts, r.temp) for k, r in got.items() if not r.is_bad}
     assert good == {
-        0: ("sensor_1", 1547718199, 35.8),
-        1: ("sensor_1", 1547718199, 35.8),
-        2: ("sensor_1", 1547718199, 35.8),
+        0: ("sensor_1", 1748851200, 35.8),
+        1: ("sensor_1", 1748851200, 35.8),
+        2: ("sensor_1", 1748851200, 35.8),
         3: (" Sensor_1 ", 7, -3.0),
         4: ("", 7, 100.0),
     }
@@ -44,8 +44,8 @@ def test_csv_good_and_bad(spark):
 
 def test_json_quoted_numbers(spark):
     values = [
-        '{"id":"sensor_1","ts":"1547718199","temp":"35.8"}',
-        '{"temp":35.8,"ts":1547718199,"id":"sensor_1"}',
+        '{"id":"sensor_1","ts":"1748851200","temp":"35.8"}',
+        '{"temp":35.8,"ts":1748851200,"id":"sensor_1"}',
         '{"id":"sensor_2","ts":5}',
         '{"id":"sensor_2","ts":5,"temp":null,"unit":"C"}',
         '{"id":"sensor_3","ts":5,"temp":"hot"}',
@@ -58,7 +58,7 @@ def test_json_quoted_numbers(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "msg_offset long, value string")
     got = {r.msg_offset: r for r in decode_json_readings(df, keep=("msg_offset",)).collect()}
     good = {k: (r.id, r.ts, r.temp) for k, r in got.items() if not r.is_bad}
-    assert good == {0: ("sensor_1", 1547718199, 35.8), 1: ("sensor_1", 1547718199, 35.8),
+    assert good == {0: ("sensor_1", 1748851200, 35.8), 1: ("sensor_1", 1748851200, 35.8),
                     2: ("sensor_2", 5, None), 3: ("sensor_2", 5, None)}
     assert all(got[k].is_bad for k in range(4, len(values)))
     assert not any(isinstance(r.temp, float) and math.isnan(r.temp) for r in got.values())
