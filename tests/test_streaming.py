@@ -165,3 +165,44 @@ def test_lateness_writer_matches_batch(spark, small_dir, tmp_path):
     assert got == sorted(tuple(r) for r in late_window_counts(spark, small_dir).collect())
     late = sorted(r.seq for r in writer.late_rows().collect())
     assert late == sorted(r.seq for r in late_rows_diverted(spark, small_dir).collect())
+
+
+def test_dedup_stream_matches_batch(spark, small_dir, tmp_path):
+    from skein.plans.routing import dedup_redelivered_readings
+    from skein.sources.tables import READINGS
+    from skein.streaming.dedup import first_deliveries
+    rows = spark.read.parquet(f"{small_dir}/readings.parquet").orderBy("seq").collect()
+    src = str(tmp_path / "r")
+    step = len(rows) // 3 + 1
+    for lo in range(0, len(rows), step):
+        spark.createDataFrame(rows[lo:lo + step], READINGS).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 1).parquet(src)
+    q = (first_deliveries(stream).writeStream.format("memory").queryName("first_deliveries")
+         .option("checkpointLocation", str(tmp_path / "c")).outputMode("append")
+         .trigger(availableNow=True).start())
+    q.awaitTermination(180)
+    q.stop()
+    got = sorted(r.seq for r in spark.sql("SELECT * FROM first_deliveries").collect())
+    want = sorted(r.seq for r in dedup_redelivered_readings(spark, small_dir).collect())
+    assert len(want) < len(rows) and got == want
+
+
+def test_word_index_pipeline_stream(spark, small_dir, tmp_path):
+    from skein.plans.words import wordcount_index_upsert
+    from skein.sources.messages import explode_comma_words
+    from skein.sources.tables import MESSAGES, WORD_INDEX, read_table
+    msgs = spark.read.parquet(f"{small_dir}/messages.parquet").where("topic = 'word-lines'").orderBy("msg_ts").collect()
+    src = str(tmp_path / "m")
+    step = len(msgs) // 3 + 1
+    for lo in range(0, len(msgs), step):
+        spark.createDataFrame(msgs[lo:lo + step], MESSAGES).coalesce(1).write.mode("append").parquet(src)
+    index = VersionedTable(spark, str(tmp_path / "index"), ["word"], WORD_INDEX)
+    index.seed(read_table(spark, small_dir, "word_index"))
+    stream = spark.readStream.schema(MESSAGES).option("maxFilesPerTrigger", 1).parquet(src)
+    counts = explode_comma_words(stream).groupBy("word").agg(F.count(F.lit(1)).alias("ct"))
+    q = (counts.writeStream.outputMode("update").foreachBatch(upsert_rows(index))
+         .option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start())
+    q.awaitTermination(180)
+    q.stop()
+    got = sorted(tuple(r) for r in index.read().collect())
+    assert got == sorted(tuple(r) for r in wordcount_index_upsert(spark, small_dir).collect())
