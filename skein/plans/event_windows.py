@@ -77,6 +77,25 @@ def sql_hop_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(SQL_HOP_EVENT_COUNT, rows=rows)
 
 
+#: The tumbling count written in SQL over a reading view with ``wm`` and ``rt``.
+SQL_TUMBLE_EVENT_COUNT = """
+SELECT id, window.start AS window_start, window.end AS window_end, count(*) AS ct
+FROM (
+  SELECT id, wm, window(rt, '10 seconds') AS window
+  FROM {rows}
+)
+WHERE wm IS NULL OR wm < unix_seconds(window.end)
+GROUP BY id, window
+"""
+
+
+def sql_tumble_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL count per sensor per 10 s event-time window with a 2 s delay; the same
+    rows as ``tumble_event_count``."""
+    rows = arrival_watermark(readings(spark, data_dir).select("seq", "id", "ts"), delay=2)
+    return spark.sql(SQL_TUMBLE_EVENT_COUNT, rows=rows.withColumn("rt", F.timestamp_seconds("ts")))
+
+
 def lateness_tumble_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final counts per sensor per 5 s window with 2 s delay and 2 s allowed lateness."""
     return event_window_aggregate(
@@ -257,6 +276,8 @@ FROM r WHERE wm IS NULL OR wm < ts - ts % 5 + 5
 GROUP BY id, ts - ts % 5
 """
 
+SQL_TUMBLE_EVENT_COUNT_SQL = TUMBLE_EVENT_COUNT_SQL
+
 SLIDE_EVENT_COUNT_SQL = """
 WITH r AS (
   SELECT seq, id, ts,
