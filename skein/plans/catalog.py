@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skein.plans import alerts, delivery, event_windows, rolling, routing, tables, words
+from skein.plans import alerts, delivery, event_windows, quality, rolling, routing, tables, words
 
 #: Jobs whose result holds several outputs, with the column naming the output.
 BRANCH_COLUMNS = {
@@ -24,7 +24,7 @@ BRANCH_COLUMNS = {
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """name -> job(spark, data_dir) for every public job of the plan modules."""
     found: dict[str, Callable] = {}
-    for module in (alerts, delivery, event_windows, rolling, routing, tables, words):
+    for module in (alerts, delivery, event_windows, quality, rolling, routing, tables, words):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

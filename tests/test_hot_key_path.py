@@ -9,7 +9,7 @@ and the results must not change.
 import pytest
 
 from skein.operators import scan
-from skein.plans import alerts, event_windows, rolling, tables, words
+from skein.plans import alerts, event_windows, quality, rolling, tables, words
 from tests.oracle import assert_same_rows
 
 JOBS = [
@@ -18,7 +18,7 @@ JOBS = [
     (rolling, "jump_alert"), (alerts, "no_drop_alert_rows"), (alerts, "alert_log"),
     (event_windows, "late_window_emissions"), (event_windows, "eventtime_peer_count"),
     (event_windows, "session_event_count"), (tables, "sql_session_proctime_count"),
-    (words, "wordcount_rolling"), (words, "session_proctime_wordcount"),
+    (words, "wordcount_rolling"), (words, "session_proctime_wordcount"), (quality, "sensor_silences"),
 ]
 
 
