@@ -89,3 +89,18 @@ def test_labelled_output(spark):
     assert labelled(df, "high").columns == ["label", "id", "temp"]
     assert labelled(df, "high").first().label == "high"
     assert labelled(df, None).columns == ["id", "temp"]
+
+
+def test_topic_and_document_jobs_on_stored_readings(spark, small_dir):
+    from skein.plans.delivery import json_topic_sink, typed_documents_append
+    from skein.sources.tables import readings
+    rows = {r.seq: (r.id, r.temp) for r in readings(spark, small_dir).collect()}
+    msgs = json_topic_sink(spark, small_dir).collect()
+    assert len(msgs) == len(rows)
+    for m in msgs:
+        value = json.loads(m.value)
+        assert (value["id"], value.get("temp")) == rows[m.seq]
+    docs = typed_documents_append(spark, small_dir).collect()
+    again = {r.seq: r.doc_id for r in typed_documents_append(spark, small_dir).collect()}
+    assert len({d.doc_id for d in docs}) == len(docs) == len(rows)
+    assert all(again[d.seq] == d.doc_id and (d.id, d.temp) == rows[d.seq] for d in docs)
