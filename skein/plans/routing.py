@@ -58,9 +58,10 @@ def unified_reading_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     producer retries (same topic, partition, key and value) collapse to the record
     with the smallest offset."""
     msgs = messages(spark, data_dir).where(F.col("topic").isin("sensor-csv", "sensor-json"))
+    # offsets are unique within a topic partition, so min_by is exact (and a hash aggregate)
     first = msgs.groupBy("topic", "kafka_partition", "key", "value").agg(
-        F.min(F.struct("msg_offset", "msg_ts")).alias("first"))
-    first = first.select("topic", "kafka_partition", "value", "first.msg_offset", "first.msg_ts")
+        F.min("msg_offset").alias("msg_offset"), F.min_by("msg_ts", "msg_offset").alias("msg_ts"))
+    first = first.select("topic", "kafka_partition", "value", "msg_offset", "msg_ts")
     keep = ("topic", "kafka_partition", "msg_offset", "msg_ts")
     csv = parse_sensor_csv(first.where(F.col("topic") == "sensor-csv"), keep=keep)
     js = decode_json_readings(first.where(F.col("topic") == "sensor-json"), keep=keep)
@@ -100,8 +101,8 @@ def dedup_redelivered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop repeated deliveries (equal id, ts and temp; null equals null), keeping
     the first arrival.  A hash aggregate with map-side partial results."""
     r = readings(spark, data_dir)
-    first = r.groupBy("id", "ts", "temp").agg(F.min(F.struct("seq", "pt")).alias("first"))
-    return first.select("first.seq", "id", "ts", "temp", "first.pt")
+    first = r.groupBy("id", "ts", "temp").agg(F.min("seq").alias("seq"), F.min_by("pt", "seq").alias("pt"))
+    return first.select("seq", "id", "ts", "temp", "pt")
 
 
 # Reference SQL (DuckDB) for the jobs above.

@@ -26,6 +26,22 @@ def words(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("seq",))
     return explode_words(text_lines(spark, data_dir), keep=keep)
 
 
+#: 2**31: positions within a line are below it, so (seq, pos) packs exactly.
+POSITION_BASE = 2 ** 31
+
+
+def pack_position(seq: str, pos: str):
+    """(seq, pos) as one exact decimal that orders like the pair, so a min or max
+    over it runs as a hash aggregate (a struct would need a sort-based one)."""
+    return F.col(seq).cast("decimal(38,0)") * F.lit(POSITION_BASE) + F.col(pos).cast("decimal(38,0)")
+
+
+def unpack_position(packed: str):
+    """``seq`` and ``pos`` columns back from ``pack_position``."""
+    seq = F.floor(F.col(packed) / F.lit(POSITION_BASE))
+    return [seq.cast("bigint").alias("seq"), (F.col(packed) - seq * F.lit(POSITION_BASE)).cast("int").alias("pos")]
+
+
 def read_text_dir(spark: SparkSession, path: str) -> DataFrame:
     """Every file of a directory as lines (column ``line``)."""
     return spark.read.text(path, wholetext=False).withColumnRenamed("value", "line")
@@ -85,8 +101,8 @@ def resumable_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_seen_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word with the (seq, pos) of its first occurrence."""
     w = words(spark, data_dir)
-    first = w.groupBy("word").agg(F.min(F.struct("seq", "pos")).alias("first"))
-    return first.select("word", "first.seq", "first.pos")
+    first = w.groupBy("word").agg(F.min(pack_position("seq", "pos")).alias("first"))
+    return first.select("word", *unpack_position("first"))
 
 
 def persistent_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+FIXED_WIDTH = ("tinyint", "smallint", "int", "bigint", "float", "double", "boolean", "date", "timestamp",
+               "timestamp_ntz")
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: Column | str, values: list[str]) -> DataFrame:
     """One row per key: the ``values`` of the row with the greatest ``order``.
 
-    A hash aggregate with partial results (``max`` over a struct), so a hot key
-    is reduced on the map side before the shuffle."""
+    The order must not repeat within a key.  With one fixed-width order column
+    and fixed-width values this is ``max_by`` per value, which Spark runs as a
+    hash aggregate; otherwise a ``max`` over a struct (a sort-based aggregate).
+    Both reduce a hot key on the map side before the shuffle."""
+    types = dict(df.dtypes)
+    if isinstance(order, str) and types[order] in FIXED_WIDTH and all(types[v] in FIXED_WIDTH for v in values):
+        return df.groupBy(*keys).agg(*[F.max_by(v, order).alias(v) for v in values])
     o = F.col(order) if isinstance(order, str) else order
     best = df.groupBy(*keys).agg(F.max(F.struct(o.alias("__o"), *[F.col(v) for v in values])).alias("__best"))
     return best.select(*keys, *[F.col(f"__best.{v}").alias(v) for v in values])
