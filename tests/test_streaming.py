@@ -206,3 +206,29 @@ def test_word_index_pipeline_stream(spark, small_dir, tmp_path):
     q.stop()
     got = sorted(tuple(r) for r in index.read().collect())
     assert got == sorted(tuple(r) for r in wordcount_index_upsert(spark, small_dir).collect())
+
+
+def test_session_and_proctime_streams(spark, tmp_path):
+    from skein.streaming.windows import proctime_counts, session_counts
+    # made-up readings: sessions at 0-5 s and 20 s, then a far reading that closes them
+    rows = [(1, "s", 1_000, 1.0, T0), (2, "s", 1_005, 1.0, T0 + dt.timedelta(seconds=4)),
+            (3, "s", 1_020, 1.0, T0 + dt.timedelta(seconds=12))]
+    src = str(tmp_path / "r")
+    schema = "seq long, id string, ts long, temp double, pt timestamp"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(src)
+    spark.createDataFrame([(4, "s", 2_000, 1.0, T0 + dt.timedelta(seconds=60))], schema) \
+        .coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    q = (session_counts(stream).writeStream.format("memory").queryName("sessions_out").outputMode("append")
+         .option("checkpointLocation", str(tmp_path / "c1")).trigger(availableNow=True).start())
+    q.awaitTermination(120)
+    q.stop()
+    got = sorted((int(r.window_start.timestamp()), r.ct) for r in spark.sql("SELECT * FROM sessions_out").collect())
+    assert got[:2] == [(1_000, 2), (1_020, 1)]
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    q = (proctime_counts(stream).writeStream.format("memory").queryName("proc_out").outputMode("update")
+         .option("checkpointLocation", str(tmp_path / "c2")).trigger(availableNow=True).start())
+    q.awaitTermination(120)
+    q.stop()
+    assert sum(r.ct for r in spark.sql("SELECT * FROM proc_out WHERE window_start = '2025-06-02 08:00:00'")
+               .collect()) >= 2
