@@ -44,3 +44,20 @@ def test_split_line_rules():
     assert fn.process({"seq": 1, "line": "a  b "}) == [(1, 1, "a"), (1, 2, ""), (1, 3, "b")]
     assert fn.process({"seq": 2, "line": ""}) == [(2, 1, "")]
     assert fn.process({"seq": 3, "line": "   "}) == []
+
+
+def test_python_window_function_equals_builtin(spark, small_dir):
+    import pandas as pd
+
+    from skein.operators.windowfn import apply_to_windows
+    from skein.plans.tables import window_apply_temps
+    from skein.sources.tables import readings
+
+    def summarize(key, start, end, rows):
+        temps = [None if pd.isna(t) else float(t) for t in rows["temp"]]
+        return pd.DataFrame({"id": [key], "window_start": [start], "ct": [len(rows)], "temps": [temps]})
+
+    got = apply_to_windows(readings(spark, small_dir), "id", "pt", 10, "seq", summarize,
+                           "id string, window_start timestamp, ct long, temps array<double>")
+    want = window_apply_temps(spark, small_dir).select("id", "window_start", "ct", "temps")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
