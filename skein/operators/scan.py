@@ -37,13 +37,24 @@ MAX_BUCKETS = 100_000
 
 @dataclass(frozen=True)
 class Agg:
-    """One running aggregate: output ``name``, ``kind`` (max/min/sum/count), the
-    value expression, and whether the current row is included."""
+    """One running aggregate: output ``name``, ``kind``, the value expression, and
+    whether the current row is included.
+
+    Kinds: ``max``, ``min``, ``sum``, ``count``, and ``last`` / ``first`` -- the
+    value at the greatest / smallest ``by`` (an integer column that must be the
+    scan's first order column), skipping null values.  ``last`` and ``first``
+    keep every buffer fixed-width, so their bucket summaries are hash
+    aggregates, where a max over a struct would need a sort-based one.
+    """
 
     name: str
     kind: str
     value: Column
     inclusive: bool = True
+    by: Column | None = None
+
+
+_SELECTS = {"last": F.max_by, "first": F.min_by}
 
 
 def _fn(kind: str):
@@ -55,7 +66,17 @@ def _merge_fn(kind: str):
     return {"max": F.max, "min": F.min, "sum": F.sum, "count": F.sum}[kind]
 
 
+def _over(a: "Agg", value: str, by: str, spec) -> Column:
+    if a.kind in _SELECTS:
+        return _SELECTS[a.kind](F.col(value), F.col(by)).over(spec)
+    return _fn(a.kind)(F.col(value)).over(spec)
+
+
 def _combine(kind: str, before: Column, local: Column) -> Column:
+    if kind == "last":
+        return F.coalesce(local, before)
+    if kind == "first":
+        return F.coalesce(before, local)
     if kind == "max":
         return F.greatest(before, local)
     if kind == "min":
@@ -118,7 +139,9 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
     lo, width, n = plan or bucket_plan(df, order[0], rows_per_bucket, min_buckets, bounds)
 
     tmp = [f"__v{i}" for i in range(len(aggs))]
-    base = df.select("*", *[a.value.alias(t) for a, t in zip(aggs, tmp)])
+    bys = [f"__o{i}" for i in range(len(aggs))]
+    base = df.select("*", *[a.value.alias(t) for a, t in zip(aggs, tmp)],
+                     *[F.when(a.value.isNotNull(), a.by).alias(o) for a, o in zip(aggs, bys) if a.kind in _SELECTS])
 
     def frame(w, inclusive):
         return w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
@@ -126,21 +149,30 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
     if n == 1 and keys:
         w = Window.partitionBy(*keys).orderBy(*order)
         out = base.select("*", *[
-            _fn(a.kind)(F.col(t)).over(frame(w, a.inclusive)).alias(a.name) for a, t in zip(aggs, tmp)])
-        return out.drop(*tmp)
+            _over(a, t, o, frame(w, a.inclusive)).alias(a.name) for a, t, o in zip(aggs, tmp, bys)])
+        return out.drop(*tmp, *[o for a, o in zip(aggs, bys) if a.kind in _SELECTS])
 
     bucket = F.expr(f"(`{order[0]}` - {lo}) div {width}").cast("int")
     base = base.withColumn("__b", bucket)
     part = [*keys, "__b"]
     w_local = Window.partitionBy(*part).orderBy(*order)
     local = base.select("*", *[
-        _fn(a.kind)(F.col(t)).over(frame(w_local, a.inclusive)).alias(f"__l{i}")
-        for i, (a, t) in enumerate(zip(aggs, tmp))])
-
-    summary = base.groupBy(*part).agg(*[_fn(a.kind)(F.col(t)).alias(f"__s{i}") for i, (a, t) in enumerate(zip(aggs, tmp))])
+        _over(a, t, o, frame(w_local, a.inclusive)).alias(f"__l{i}")
+        for i, (a, t, o) in enumerate(zip(aggs, tmp, bys))])
+
+    summary_aggs = []
+    for i, (a, t, o) in enumerate(zip(aggs, tmp, bys)):
+        if a.kind in _SELECTS:
+            extreme = F.max if a.kind == "last" else F.min
+            summary_aggs += [_SELECTS[a.kind](F.col(t), F.col(o)).alias(f"__s{i}"), extreme(F.col(o)).alias(f"__so{i}")]
+        else:
+            summary_aggs.append(_fn(a.kind)(F.col(t)).alias(f"__s{i}"))
+    summary = base.groupBy(*part).agg(*summary_aggs)
     w_buckets = (Window.partitionBy(*keys) if keys else Window).orderBy("__b")
+    earlier = w_buckets.rowsBetween(Window.unboundedPreceding, -1)
     before = summary.select(*part, *[
-        _merge_fn(a.kind)(F.col(f"__s{i}")).over(w_buckets.rowsBetween(Window.unboundedPreceding, -1)).alias(f"__p{i}")
+        (_SELECTS[a.kind](F.col(f"__s{i}"), F.col(f"__so{i}")) if a.kind in _SELECTS
+         else _merge_fn(a.kind)(F.col(f"__s{i}"))).over(earlier).alias(f"__p{i}")
         for i, a in enumerate(aggs)])
     if not keys:
         # at most MAX_BUCKETS rows: a proven bound, so broadcasting is safe

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.numbers import exact_sum
 from skein.operators.changelog import retract_log
-from skein.operators.scan import Agg, last_value, running
+from skein.operators.scan import Agg, running
 from skein.operators.topn import top_n_per_key
 from skein.sources.messages import decode_json_readings
 from skein.sources.tables import readings, topic
@@ -23,10 +23,10 @@ def rolling_max(spark: SparkSession, data_dir: str) -> DataFrame:
     sensor's first record."""
     r = readings(spark, data_dir).select("seq", "id", "ts", "temp")
     out = running(r, ["id"], ["seq"], [
-        Agg("first", "min", F.struct("seq", "ts")),
+        Agg("first_ts", "first", F.col("ts"), by=F.col("seq")),
         Agg("max_temp", "max", F.col("temp")),
     ])
-    return out.select("seq", "id", F.col("first.ts").alias("first_ts"), "max_temp")
+    return out.select("seq", "id", "first_ts", "max_temp")
 
 
 def rolling_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +127,8 @@ def jump_alert(spark: SparkSession, data_dir: str, max_diff: float = 30.0) -> Da
 
 def jump_flags(r: DataFrame, max_diff: float = 30.0) -> DataFrame:
     """seq, id, prev_temp, temp, jump for rows with a non-null temp."""
-    out = running(r, ["id"], ["seq"], [Agg("prev", "max", last_value("temp", "seq"), inclusive=False)])
-    prev = F.col("prev.v")
+    out = running(r, ["id"], ["seq"], [Agg("prev", "last", F.col("temp"), inclusive=False, by=F.col("seq"))])
+    prev = F.col("prev")
     return out.select("seq", "id", prev.alias("prev_temp"), "temp",
                       F.coalesce(F.abs(F.col("temp") - prev) > F.lit(max_diff), F.lit(False)).alias("jump"))
 

@@ -61,3 +61,19 @@ def test_global_scan_uses_several_buckets(spark):
 def test_scan_of_empty_input(spark):
     df = spark.createDataFrame([], "seq long, id string, temp double")
     assert running(df, ["id"], ["seq"], [Agg("ct", "count", F.lit(1))]).count() == 0
+
+
+def test_first_and_last_kinds(spark):
+    df = spark.createDataFrame(_rows(), "seq long, id string, temp double, ts long")
+    got = running(df, ["id"], ["seq"], [
+        Agg("prev", "last", F.col("temp"), inclusive=False, by=F.col("seq")),
+        Agg("first_temp", "first", F.col("temp"), by=F.col("seq")),
+    ], rows_per_bucket=100)
+    model, prev, first = {}, {}, {}
+    for seq, key, temp, _ in sorted(_rows()):
+        if key not in first and temp is not None:
+            first[key] = temp
+        model[seq] = (prev.get(key), first.get(key))
+        if temp is not None:
+            prev[key] = temp
+    assert {r.seq: (r.prev, r.first_temp) for r in got.collect()} == model
