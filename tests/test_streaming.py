@@ -232,3 +232,19 @@ def test_session_and_proctime_streams(spark, tmp_path):
     q.stop()
     assert sum(r.ct for r in spark.sql("SELECT * FROM proc_out WHERE window_start = '2025-06-02 08:00:00'")
                .collect()) >= 2
+
+
+def test_dedup_stream_with_time_to_live(spark, tmp_path):
+    from skein.sources.tables import READINGS
+    from skein.streaming.dedup import first_deliveries
+    # made-up readings: the second is a redelivery of the first
+    rows = [(1, "s", 5, 1.0, T0), (2, "s", 5, 1.0, T0), (3, "s", 6, None, T0)]
+    src = str(tmp_path / "r")
+    spark.createDataFrame(rows, READINGS).write.parquet(src)
+    stream = spark.readStream.schema(READINGS).parquet(src)
+    q = (first_deliveries(stream, ttl_ms=3_600_000).writeStream.format("memory").queryName("ttl_dedup")
+         .option("checkpointLocation", str(tmp_path / "c")).outputMode("append")
+         .start())
+    q.processAllAvailable()  # a processing-time query does not stop by itself
+    q.stop()
+    assert sorted(r.seq for r in spark.sql("SELECT * FROM ttl_dedup").collect()) == [1, 3]
