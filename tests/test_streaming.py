@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -244,7 +245,10 @@ def test_dedup_stream_with_time_to_live(spark, tmp_path):
     stream = spark.readStream.schema(READINGS).parquet(src)
     q = (first_deliveries(stream, ttl_ms=3_600_000).writeStream.format("memory").queryName("ttl_dedup")
          .option("checkpointLocation", str(tmp_path / "c")).outputMode("append")
-         .start())
-    q.processAllAvailable()  # a processing-time query does not stop by itself
+         .trigger(availableNow=True).start())
+    # a processing-time query does not stop by itself: wait for its output, then stop it
+    deadline = time.time() + 60
+    while time.time() < deadline and spark.sql("SELECT * FROM ttl_dedup").count() < 2:
+        time.sleep(1)
     q.stop()
     assert sorted(r.seq for r in spark.sql("SELECT * FROM ttl_dedup").collect()) == [1, 3]
