@@ -12,7 +12,8 @@ from skein.sources.tables import readings, topic
 
 
 def no_drop_alert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts per sensor on the reading stream: clock pt, interval 10 s."""
+    """Alert when a sensor's temperature rose and did not fall within 10 s: one row
+    per fired alert (id, armed_at, fired_at), clock pt."""
     return no_drop_alerts(readings(spark, data_dir).select("seq", "id", "temp", "pt"))
 
 
@@ -26,11 +27,6 @@ def alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
                           value="temp")
 
 
-def no_drop_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert when a sensor's temperature rose and did not fall within 10 s."""
-    return no_drop_alert_rows(spark, data_dir)
-
-
 def sensor_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """One keyed pass giving each sensor's reading count and whether a no-drop alert
     fired; both are tables upserted by sensor id."""
@@ -85,8 +81,6 @@ fired AS (
 SELECT id, make_timestamptz(due - 10000000) AS armed_at, make_timestamptz(due) AS fired_at FROM fired
 """
 
-NO_DROP_ALERTS_JOB_SQL = NO_DROP_ALERT_ROWS_SQL
-
 ALERT_LOG_SQL = r"""
 WITH RECURSIVE m AS (
   SELECT kafka_partition, msg_offset, msg_ts, value, string_split(value, ',') AS f
