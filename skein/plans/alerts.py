@@ -118,7 +118,7 @@ SELECT id, make_timestamptz(due - 10000000) AS armed_at, make_timestamptz(due) A
 """
 
 SENSOR_MONITOR_SQL = """
-WITH a AS (""" + NO_DROP_ALERT_ROWS_SQL.replace("WITH RECURSIVE", "WITH RECURSIVE", 1) + """)
+WITH a AS (""" + NO_DROP_ALERT_ROWS_SQL + """)
 SELECT r.id, count(*) AS reading_count, bool_or(a.n > 0) IS TRUE AS alerted
 FROM readings r LEFT JOIN (SELECT id, count(*) AS n FROM a GROUP BY id) a ON a.id = r.id
 GROUP BY r.id
