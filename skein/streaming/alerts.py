@@ -41,7 +41,13 @@ class NoDropProcessor(StatefulProcessor):
         return -(-due_us // 1000)  # the first millisecond at or after the due time
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
+        fired = self.fold(pd.concat(list(rows), ignore_index=True))
+        if fired:
+            yield pd.DataFrame({"id": key[0], "armed_at_us": fired})
+
+    def fold(self, batch: pd.DataFrame) -> list[int]:
+        """Fold one micro-batch of a sensor's rows; returns the arming times of the
+        alerts that fired on the way."""
         batch = batch[batch["temp"].notna()].sort_values("seq", kind="stable")
         last = self.last.get()[0] if self.last.exists() else None
         due = self.due.get()[0] if self.due.exists() else None
@@ -64,15 +70,21 @@ class NoDropProcessor(StatefulProcessor):
             self.due.clear()
         else:
             self.due.update((int(due),))
-        if fired:
-            yield pd.DataFrame({"id": key[0], "armed_at_us": fired})
+        return fired
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+    def expire(self, expiry_ms: int) -> int | None:
+        """Clear and return the arming time of the pending alert due at ``expiry_ms``."""
         if self.due.exists():
             due = self.due.get()[0]
-            if self._timer_ms(due) == expiredTimerInfo.getExpiryTimeInMs():
+            if self._timer_ms(due) == expiry_ms:
                 self.due.clear()
-                yield pd.DataFrame({"id": [key[0]], "armed_at_us": [due - self.interval]})
+                return due - self.interval
+        return None
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        armed = self.expire(expiredTimerInfo.getExpiryTimeInMs())
+        if armed is not None:
+            yield pd.DataFrame({"id": [key[0]], "armed_at_us": [armed]})
 
     def close(self) -> None:
         pass

@@ -252,3 +252,38 @@ def test_dedup_stream_with_time_to_live(spark, tmp_path):
         time.sleep(1)
     q.stop()
     assert sorted(r.seq for r in spark.sql("SELECT * FROM ttl_dedup").collect()) == [1, 3]
+
+
+def test_monitor_stream_tables(spark, tmp_path):
+    from skein.operators.alerts import no_drop_alerts
+    from skein.streaming.monitor import MonitorTables, monitor_stream
+    rnd = random.Random(21)
+    rows, t = [], 0
+    for i in range(200):
+        # made-up readings of a few sensors, one hot, a few null temps
+        t += rnd.randrange(0, 4_000_000)
+        rows.append((i, "hot" if rnd.random() < 0.4 else f"s{rnd.randrange(3)}",
+                     None if rnd.random() < 0.05 else float(rnd.randrange(4)), T0 + dt.timedelta(microseconds=t)))
+    schema = "seq long, id string, temp double, pt timestamp"
+    src = str(tmp_path / "r")
+    for lo in range(0, 200, 50):
+        spark.createDataFrame(rows[lo:lo + 50], schema).coalesce(1).write.mode("append").parquet(src)
+    # a reading far in the future moves the clock past every pending timer
+    spark.createDataFrame([(10_000, "__end__", 0.0, T0 + dt.timedelta(days=1))], schema) \
+        .coalesce(1).write.mode("append").parquet(src)
+    tables = MonitorTables(spark, str(tmp_path / "tables"))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    q = (monitor_stream(stream).writeStream.foreachBatch(tables).option("checkpointLocation", str(tmp_path / "c"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination(180)
+    q.stop()
+    counts = {r.id: r.reading_count for r in tables.counts.read().collect() if r.id != "__end__"}
+    want_counts = {}
+    for _, key, _, _ in rows:
+        want_counts[key] = want_counts.get(key, 0) + 1
+    assert counts == want_counts
+    batch = no_drop_alerts(spark.createDataFrame(rows, schema)).groupBy("id").agg(F.max("armed_at").alias("a"))
+    want = {r.id: r.a for r in batch.collect()}
+    got = {r.id: dt.datetime.fromtimestamp(r.armed_at_us / 1e6, dt.timezone.utc).replace(tzinfo=None)
+           for r in tables.alerts.read().collect() if r.id != "__end__"}
+    assert want and got == want
