@@ -29,8 +29,9 @@ ALERTS = T.StructType([
 class NoDropProcessor(StatefulProcessor):
     """Keyed fold of readings into no-drop alerts."""
 
-    def __init__(self, interval_seconds: int = 10):
+    def __init__(self, interval_seconds: int = 10, order: tuple[str, ...] = ("seq",)):
         self.interval = interval_seconds * 1_000_000
+        self.order = list(order)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -48,7 +49,7 @@ class NoDropProcessor(StatefulProcessor):
     def fold(self, batch: pd.DataFrame) -> list[int]:
         """Fold one micro-batch of a sensor's rows; returns the arming times of the
         alerts that fired on the way."""
-        batch = batch[batch["temp"].notna()].sort_values("seq", kind="stable")
+        batch = batch[batch["temp"].notna()].sort_values(self.order, kind="stable")
         last = self.last.get()[0] if self.last.exists() else None
         due = self.due.get()[0] if self.due.exists() else None
         fired = []
@@ -101,3 +102,28 @@ def no_drop_alert_stream(readings: DataFrame, interval_seconds: int = 10) -> Dat
     interval = interval_seconds * 1_000_000
     return alerts.select("id", F.timestamp_micros("armed_at_us").alias("armed_at"),
                          F.timestamp_micros(F.col("armed_at_us") + F.lit(interval)).alias("fired_at"))
+
+
+def alert_log_stream(records: DataFrame, interval_seconds: int = 10) -> DataFrame:
+    """Streaming alerts from parsed sensor-csv records (kafka_partition,
+    msg_offset, msg_ts, id, temp), each sensor's records in (msg_ts, partition,
+    offset) order with msg_ts as the clock."""
+    records.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    order = ("t", "kafka_partition", "msg_offset")
+    timed = records.select("kafka_partition", "msg_offset", "id", "temp", "msg_ts",
+                           F.unix_micros("msg_ts").alias("t")).withWatermark("msg_ts", "0 seconds")
+    alerts = timed.groupBy("id").transformWithStateInPandas(
+        statefulProcessor=NoDropProcessor(interval_seconds, order), outputStructType=ALERTS, outputMode="Append",
+        timeMode="EventTime")
+    interval = interval_seconds * 1_000_000
+    return alerts.select("id", F.timestamp_micros("armed_at_us").alias("armed_at"),
+                         F.timestamp_micros(F.col("armed_at_us") + F.lit(interval)).alias("fired_at"))
+
+
+def append_log(path: str):
+    """foreachBatch body appending a batch's rows to a log table exactly once: the
+    rows are stored under their batch id, so a retried batch rewrites its own."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    return write

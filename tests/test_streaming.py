@@ -287,3 +287,29 @@ def test_monitor_stream_tables(spark, tmp_path):
     got = {r.id: dt.datetime.fromtimestamp(r.armed_at_us / 1e6, dt.timezone.utc).replace(tzinfo=None)
            for r in tables.alerts.read().collect() if r.id != "__end__"}
     assert want and got == want
+
+
+def test_alert_log_stream_matches_batch(spark, small_dir, tmp_path):
+    from skein.plans.alerts import alert_log
+    from skein.sources.messages import parse_sensor_csv
+    from skein.sources.tables import MESSAGES
+    from skein.streaming.alerts import alert_log_stream, append_log
+    msgs = (spark.read.parquet(f"{small_dir}/messages.parquet").where("topic = 'sensor-csv'")
+            .orderBy("msg_ts", "kafka_partition", "msg_offset").collect())
+    src = str(tmp_path / "m")
+    step = len(msgs) // 3 + 1
+    for lo in range(0, len(msgs), step):
+        spark.createDataFrame(msgs[lo:lo + step], MESSAGES).coalesce(1).write.mode("append").parquet(src)
+    # a made-up record far in the future moves the clock past every pending timer
+    end = [("sensor-csv", 99, 0, "__end__", "__end__,0,0.0", dt.datetime(2030, 1, 1))]
+    spark.createDataFrame(end, MESSAGES).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(MESSAGES).option("maxFilesPerTrigger", 1).parquet(src)
+    parsed = parse_sensor_csv(stream, keep=("kafka_partition", "msg_offset", "msg_ts")).where(~F.col("is_bad"))
+    log = str(tmp_path / "log")
+    q = (alert_log_stream(parsed).writeStream.foreachBatch(append_log(log))
+         .option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    q.stop()
+    got = sorted((r.id, r.armed_at) for r in spark.read.parquet(log).collect() if r.id != "__end__")
+    want = sorted((r.id, r.armed_at) for r in alert_log(spark, small_dir).collect())
+    assert want and got == want
