@@ -52,10 +52,14 @@ class VersionedTable:
     key with map-side partial results.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema, order: list[str] | None = None):
+        """``order`` names stored columns that decide which row of a key is the
+        newest (before the batch id), for inputs whose later batches can carry
+        older records; without it the newest batch wins."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
+        self.order = order or []
         self.schema = schema if not isinstance(schema, str) else spark.createDataFrame([], schema).schema
         self.values = [f for f in self.schema.fieldNames() if f not in keys]
 
@@ -79,7 +83,8 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         if before is not None:
             deltas = deltas.where(F.col("batch_id") < before)
-        latest = latest_per_key(deltas, self.keys, "batch_id", self.values)
+        newest = F.struct(*self.order, "batch_id") if self.order else "batch_id"
+        latest = latest_per_key(deltas, self.keys, newest, self.values)
         return latest.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
     def seed(self, df: DataFrame) -> None:

@@ -66,3 +66,13 @@ def upsert_rows(table: VersionedTable):
     def write(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, batch_id)
     return write
+
+
+def upsert_latest_records(table: VersionedTable, keys: list[str], values: list[str]):
+    """foreachBatch body: per key, the batch's newest record by the table's order
+    columns, upserted so that an older record arriving late never replaces a
+    newer stored one."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        newest = latest_per_key(batch, keys, F.struct(*table.order), [*values, *table.order])
+        table.upsert(newest, batch_id)
+    return write

@@ -313,3 +313,34 @@ def test_alert_log_stream_matches_batch(spark, small_dir, tmp_path):
     got = sorted((r.id, r.armed_at) for r in spark.read.parquet(log).collect() if r.id != "__end__")
     want = sorted((r.id, r.armed_at) for r in alert_log(spark, small_dir).collect())
     assert want and got == want
+
+
+def test_latest_temp_stream_with_late_records(spark, small_dir, tmp_path):
+    from skein.functions.numbers import double_text
+    from skein.plans.delivery import latest_temp_upsert
+    from skein.sources.messages import parse_sensor_csv
+    from skein.sources.tables import MESSAGES, read_table
+    from skein.streaming.batches import upsert_latest_records
+    msgs = spark.read.parquet(f"{small_dir}/messages.parquet").where("topic = 'sensor-csv'").collect()
+    rnd = random.Random(4)
+    rnd.shuffle(msgs)  # later batches carry older records too
+    src = str(tmp_path / "m")
+    step = len(msgs) // 3 + 1
+    for lo in range(0, len(msgs), step):
+        spark.createDataFrame(msgs[lo:lo + step], MESSAGES).coalesce(1).write.mode("append").parquet(src)
+    schema = "id string, temp string, msg_ts timestamp, kafka_partition int, msg_offset bigint"
+    table = VersionedTable(spark, str(tmp_path / "latest"), ["id"], schema,
+                           order=["msg_ts", "kafka_partition", "msg_offset"])
+    seed = read_table(spark, small_dir, "latest_temp").select(
+        "id", "temp", F.lit(None).cast("timestamp").alias("msg_ts"), F.lit(None).cast("int").alias("kafka_partition"),
+        F.lit(None).cast("bigint").alias("msg_offset"))
+    table.seed(seed)
+    stream = spark.readStream.schema(MESSAGES).option("maxFilesPerTrigger", 1).parquet(src)
+    parsed = parse_sensor_csv(stream, keep=("kafka_partition", "msg_offset", "msg_ts")).where(~F.col("is_bad"))
+    texts = parsed.select("id", double_text("temp").alias("temp"), "msg_ts", "kafka_partition", "msg_offset")
+    q = (texts.writeStream.foreachBatch(upsert_latest_records(table, ["id"], ["temp"]))
+         .option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start())
+    q.awaitTermination(180)
+    q.stop()
+    got = sorted(tuple(r) for r in table.read().select("id", "temp").collect())
+    assert got == sorted(tuple(r) for r in latest_temp_upsert(spark, small_dir).collect())
