@@ -24,9 +24,15 @@ def double_text(value: Column | str) -> Column:
 def exact_sum(value: Column | str) -> Column:
     """Sum of doubles computed exactly in decimal and rounded once back to double.
 
-    A plain double sum depends on the order rows meet in, and so on partitioning;
-    the decimal sum gives the same, correctly rounded result however the data is
-    split.  Inputs are taken at up to 10 decimal places.
+    A plain double sum depends on the order rows meet in, and so on
+    partitioning; the decimal sum gives the same, correctly rounded result
+    however the data is split.  Values are taken at 10 decimal places.  When a
+    value (infinite, NaN, or beyond 1e27) or the total does not fit the decimal,
+    the plain double sum is returned instead, so no input makes the job fail.
     """
     col = F.col(value) if isinstance(value, str) else value
-    return F.sum(col.cast("decimal(38,10)")).cast("double")
+    dec = col.try_cast("decimal(38,10)")
+    exact = F.try_sum(dec)
+    unfit = F.count(F.when(col.isNotNull() & dec.isNull(), 1))
+    fits = (unfit == 0) & (exact.isNotNull() | (F.count(col) == 0))
+    return F.when(fits, exact.cast("double")).otherwise(F.sum(col))

@@ -104,3 +104,15 @@ def test_topic_and_document_jobs_on_stored_readings(spark, small_dir):
     again = {r.seq: r.doc_id for r in typed_documents_append(spark, small_dir).collect()}
     assert len({d.doc_id for d in docs}) == len(docs) == len(rows)
     assert all(again[d.seq] == d.doc_id and (d.id, d.temp) == rows[d.seq] for d in docs)
+
+
+def test_exact_sum_and_its_fallback(spark):
+    from pyspark.sql import functions as F
+
+    from skein.functions.numbers import exact_sum
+    df = spark.createDataFrame([("a", 0.1), ("a", 0.2), ("b", 1e30), ("b", 1.0), ("c", None),
+                                ("d", float("inf")), ("d", 1.0)], "k string, v double")
+    got = {r.k: r.s for r in df.groupBy("k").agg(exact_sum("v").alias("s")).collect()}
+    assert got["a"] == 0.3 and got["b"] == 1e30 and got["c"] is None and got["d"] == float("inf")
+    plan = df.groupBy("k").agg(exact_sum("v")).select(F.lit(1))._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
