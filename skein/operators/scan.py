@@ -152,7 +152,9 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
             _over(a, t, o, frame(w, a.inclusive)).alias(a.name) for a, t, o in zip(aggs, tmp, bys)])
         return out.drop(*tmp, *[o for a, o in zip(aggs, bys) if a.kind in _SELECTS])
 
-    bucket = F.expr(f"(`{order[0]}` - {lo}) div {width}")
+    # clamped to [0, n - 1]: still ordered like the order column, and never more
+    # than n buckets even when supplied bounds miss some values
+    bucket = F.least(F.greatest(F.expr(f"(`{order[0]}` - {lo}) div {width}"), F.lit(0)), F.lit(n - 1))
     base = base.withColumn("__b", bucket)
     part = [*keys, "__b"]
     w_local = Window.partitionBy(*part).orderBy(*order)

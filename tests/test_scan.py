@@ -77,3 +77,11 @@ def test_first_and_last_kinds(spark):
         if temp is not None:
             prev[key] = temp
     assert {r.seq: (r.prev, r.first_temp) for r in got.collect()} == model
+
+
+def test_wrong_bounds_only_change_balance(spark):
+    df = spark.createDataFrame(_rows(), "seq long, id string, temp double, ts long")
+    right = running(df, ["id"], ["seq"], [Agg("ct", "count", F.lit(1))], rows_per_bucket=100)
+    wrong = running(df, ["id"], ["seq"], [Agg("ct", "count", F.lit(1))], rows_per_bucket=100,
+                    bounds=(5000, 6000, 3000))
+    assert sorted(map(tuple, right.collect())) == sorted(map(tuple, wrong.collect()))
