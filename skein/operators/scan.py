@@ -190,8 +190,3 @@ def last_value(value: Column | str, order: Column | str) -> Column:
     v = F.col(value) if isinstance(value, str) else value
     o = F.col(order) if isinstance(order, str) else order
     return F.when(v.isNotNull(), F.struct(o.alias("o"), v.alias("v")))
-
-
-def first_value(value: Column | str, order: Column | str) -> Column:
-    """Struct whose min over rows is the value at the smallest order (nulls skipped)."""
-    return last_value(value, order)
