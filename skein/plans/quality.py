@@ -90,7 +90,8 @@ cb AS (
   FROM c),
 j AS (
   SELECT kafka_partition, msg_offset, value,
-         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS obj
+         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT'
+                   AND try(json_type(value, '$.id')) = 'VARCHAR' THEN value END AS obj
   FROM messages WHERE topic = 'sensor-json'),
 jf AS (
   SELECT kafka_partition, msg_offset, try(json_extract_string(obj, '$.id')) AS id,

@@ -172,7 +172,8 @@ WITH m AS (
          try(json_extract_string(value, '$.id')) AS id,
          try(json_extract_string(value, '$.ts')) AS ts_text,
          try(json_extract_string(value, '$.temp')) AS temp_text
-  FROM messages WHERE topic = 'sensor-json' AND json_valid(value) AND json_type(value) = 'OBJECT'),
+  FROM messages WHERE topic = 'sensor-json' AND json_valid(value) AND json_type(value) = 'OBJECT'
+    AND try(json_type(value, '$.id')) = 'VARCHAR'),
 d AS (
   SELECT kafka_partition, msg_offset, msg_ts, id,
          TRY_CAST(CASE WHEN regexp_full_match(temp_text, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN temp_text END AS DOUBLE) AS temp,

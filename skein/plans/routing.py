@@ -161,7 +161,7 @@ d AS (
                        THEN temp_text END AS DOUBLE) AS temp,
          temp_text
   FROM m
-  WHERE id IS NOT NULL AND regexp_full_match(ts_text, '-?[0-9]+'))
+  WHERE id IS NOT NULL AND id_type = 'VARCHAR' AND regexp_full_match(ts_text, '-?[0-9]+'))
 SELECT kafka_partition, msg_offset, id, ts, temp FROM d
 WHERE ts IS NOT NULL AND (temp_text IS NULL OR (temp IS NOT NULL AND isfinite(temp)))
 """
@@ -191,7 +191,8 @@ j AS (
          try(json_extract_string(value, '$.id')) AS id,
          try(json_extract_string(value, '$.ts')) AS ts_text,
          try(json_extract_string(value, '$.temp')) AS temp_text
-  FROM kept WHERE topic = 'sensor-json' AND json_valid(value) AND json_type(value) = 'OBJECT'),
+  FROM kept WHERE topic = 'sensor-json' AND json_valid(value) AND json_type(value) = 'OBJECT'
+    AND try(json_type(value, '$.id')) = 'VARCHAR'),
 jd AS (
   SELECT topic, kafka_partition, msg_offset, id, TRY_CAST(ts_text AS BIGINT) AS ts,
          TRY_CAST(CASE WHEN regexp_full_match(temp_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')

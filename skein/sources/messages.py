@@ -80,6 +80,10 @@ def parse_sensor_csv(df: DataFrame, value: str = "value", keep: tuple[str, ...]
     ))
 
 
+#: Text a non-string JSON value turns into under a text schema: a number,
+#: true, false, or an object or array.
+NON_STRING_TEXT = r"(?s)^(-?[0-9].*|true|false|\{.*|\[.*)$"
+
 #: JSON readings are decoded with every field as text; numbers may be quoted.
 JSON_TEXT_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
@@ -94,19 +98,27 @@ def decode_json_readings(df: DataFrame, value: str = "value", keep: tuple[str, .
 
     Fields are read as text and cast afterwards, so ``"35.8"`` and ``35.8`` give
     the same value.  A record is bad when it is not a JSON object, lacks id or
-    ts, or holds non-numeric text in ts or temp; a null or missing temp is fine.
+    ts, has an id that is not a JSON string, or holds non-numeric text in ts or
+    temp; a null or missing temp is fine.
     """
     obj = F.from_json(F.col(value), JSON_TEXT_SCHEMA,
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    parsed = df.select(*keep, F.col(value).isNull().alias("__null"), obj.alias("_o"))
+    parsed = df.select(*keep, F.col(value).alias("__value"), F.col(value).isNull().alias("__null"), obj.alias("_o"))
+    # the text schema reads a JSON number (or true, an object, ...) as text too;
+    # only an id whose text could come from such a value is parsed again in the
+    # variant form, which keeps the JSON type
+    maybe_other = F.col("_o.id").rlike(NON_STRING_TEXT)
+    id_type = F.when(maybe_other, F.schema_of_variant(
+        F.try_variant_get(F.try_parse_json(F.col("__value")), "$.id", "variant"))).otherwise(F.lit("STRING"))
     fields = parsed.select(*keep, "__null", F.col("_o").isNull().alias("__no_obj"), "_o.id", "_o.ts", "_o.temp",
-                           "_o._corrupt")
-    typed = fields.select(*keep, "__null", "__no_obj", "id", "_corrupt",
+                           "_o._corrupt", id_type.alias("__id_type"))
+    typed = fields.select(*keep, "__null", "__no_obj", "id", "_corrupt", "__id_type",
                           parse_integer(F.col("ts")).alias("__ts"), F.col("temp").isNull().alias("__no_temp"),
                           parse_decimal(F.col("temp")).alias("__temp"))
     flagged = typed.select(
         *keep, "id", "__ts", "__temp",
         (~F.col("__null") & ~F.col("__no_obj") & F.col("_corrupt").isNull() & F.col("id").isNotNull()
+         & F.coalesce(F.col("__id_type") == "STRING", F.lit(False))
          & F.col("__ts").isNotNull() & (F.col("__no_temp") | F.col("__temp").isNotNull())).alias("__good"))
     good = F.col("__good")
     return evaluate_once(flagged.select(

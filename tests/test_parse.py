@@ -51,6 +51,8 @@ def test_json_quoted_numbers(spark):
         '{"id":"sensor_3","ts":5,"temp":"hot"}',
         '{"id":"sensor_3","ts":"5x","temp":1}',
         '{"ts":5,"temp":1}',
+        '{"id":5,"ts":5,"temp":1}',
+        '{"id":null,"ts":5,"temp":1}',
         '{"id":"sensor_4","ts":5,"temp":1',
         'not json',
         None,
