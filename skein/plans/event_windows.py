@@ -215,6 +215,24 @@ def session_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
         F.timestamp_seconds(F.col("last") + F.lit(gap)).alias("window_end"), "ct")
 
 
+#: Event-time sessions written in SQL over a reading view carrying ``wm`` and ``rt``.
+SQL_SESSION_EVENT_COUNT = """
+SELECT id, session_window.start AS window_start, session_window.end AS window_end, count(*) AS ct
+FROM {rows}
+WHERE wm IS NULL OR ts + 5 > wm
+GROUP BY id, session_window(rt, '5 seconds')
+"""
+
+
+def sql_session_event_count_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``session_event_count`` as SQL text with ``session_window``.
+
+    Spark plans it by sorting all rows of a sensor in one task, so the
+    registered job uses the bucketed session operator instead."""
+    rows = arrival_watermark(readings(spark, data_dir).select("seq", "id", "ts"), delay=2)
+    return spark.sql(SQL_SESSION_EVENT_COUNT, rows=rows.withColumn("rt", F.timestamp_seconds("ts")))
+
+
 def late_window_counts_cheap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate form of ``late_window_counts`` with one combined threshold.
 
@@ -406,3 +424,5 @@ n AS (SELECT id, ts, sum(new) OVER (PARTITION BY id ORDER BY ts ROWS BETWEEN UNB
 SELECT id, to_timestamp(min(ts)) AS window_start, to_timestamp(max(ts) + 5) AS window_end, count(*) AS ct
 FROM n GROUP BY id, sn
 """
+
+SQL_SESSION_EVENT_COUNT_TEXT_SQL = SESSION_EVENT_COUNT_SQL
