@@ -32,3 +32,14 @@ def test_comma_and_parts(spark):
     assert [r.w for r in df.select(split_words("v", ",").alias("w")).collect()] == [
         ["a", "", "b"], ["sensor_88_3"], ["__"]]
     assert [r.n for r in df.select(count_parts("v", "_").alias("n")).collect()] == [1, 3, 0]
+
+
+def test_word_count_over_a_directory_of_files(spark, tmp_path):
+    from skein.plans.words import count_words, read_text_dir
+    # made-up lines, with doubled and trailing blanks and an empty line
+    lines = ["hello world", "hello  drei ", "", "Hello, hello"]
+    for i, chunk in enumerate([lines[:2], lines[2:]]):
+        (tmp_path / f"part-{i}.txt").write_text("\n".join(chunk) + "\n")
+    got = {r.word: r.ct for r in count_words(read_text_dir(spark, str(tmp_path))).collect()}
+    want = {r.word: r.ct for r in count_words(spark.createDataFrame([(x,) for x in lines], "line string")).collect()}
+    assert got == want == {"hello": 3, "world": 1, "": 2, "drei": 1, "Hello,": 1}
