@@ -31,6 +31,9 @@ from skein.llm.corpus import stored, written
 WORDS = 5
 #: Similarity of linked sets: common n-grams of all, as a fraction.
 SHARE = (4, 5)
+#: One in so many n-grams is looked at beyond those that prove a link possible; texts
+#: that share a passage only then drop out before they are compared.
+MORE = 20
 #: Most texts in a block; a batch holds two blocks at most.
 BLOCK = 256
 #: N-grams are counted in this many bins to tell rare ones from frequent ones.
@@ -89,13 +92,14 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per text with its set's size, number and min-hashes; last the bins' counts."""
     names, counts = ["doc_id", "n", "node", "keys", "counts"], np.zeros(BINS, np.int64)
     for batch in batches:
-        rows = []
+        rows, bins = [], []
         for text in batch.column("text"):
             grams = ngram_set(text.as_py())
-            counts += np.bincount((grams >> np.uint64(48)).astype(np.int64), minlength=BINS)
+            bins.append(grams >> np.uint64(48))
             keys = [int((grams * np.uint64(k)).min().view(np.int64)) for k in _KEYS] if len(grams) else []
             rows.append((len(grams), set_id(grams) if keys else None, keys))
         if rows:
+            counts += np.bincount(np.concatenate(bins).astype(np.int64), minlength=BINS)
             n, node, keys = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(node, pa.int64()),
@@ -106,9 +110,12 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rarest(order: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For each text the n-grams of which a similar text must share one.
+    """For each text the n-grams of which a similar text must share some.
 
-    ``order`` ranks the bins, those with the fewest n-grams first.
+    ``order`` ranks the bins, those with the fewest n-grams first.  Sets with enough
+    n-grams in common to be similar share one of their first ones at the latest when
+    all others that they may differ in have come before; with each further n-gram
+    that is looked at, they share one more.
     """
     over, under = SHARE
 
@@ -118,7 +125,7 @@ def _rarest(order: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
             for text in batch.column("text"):
                 grams = ngram_set(text.as_py())
                 if size := len(grams):
-                    head = size - -(-size * over // under) + 1
+                    head = size - -(-size * over // under) + 1 + size // MORE
                     found.append(grams[np.argsort(order[grams >> np.uint64(48)], kind="stable")[:head]])
                     nodes.append(np.full(head, set_id(grams)))
             if found:
@@ -150,14 +157,18 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows whose key belongs to two sets or more, each pair of key and set once."""
+    """The rows whose key belongs to two sets or more, each pair of key and set once.
+
+    The smallest set becomes the key, so that what near-copies share has few keys.
+    """
     for keys, nodes in _by_key(batches, "key", "node"):
         new = _changes(keys, nodes)
         keys, nodes = keys[new], nodes[new]
         first = _changes(keys)
         several = np.diff(np.append(np.flatnonzero(first), len(keys)))[np.cumsum(first) - 1] > 1
         if several.any():
-            yield pa.RecordBatch.from_arrays([pa.array(keys[several]), pa.array(nodes[several])], names=["key", "node"])
+            least = nodes[np.flatnonzero(first)][np.cumsum(first) - 1]
+            yield pa.RecordBatch.from_arrays([pa.array(least[several]), pa.array(nodes[several])], names=["key", "node"])
 
 
 def _gathered(across: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -279,13 +290,12 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from close()
 
 
-def _find_links(rows: DataFrame, across: bool, homes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The links among texts with a common key; ``rows`` has ``key, node, label``."""
+def _find_links(rows: DataFrame, across: bool, texts: DataFrame) -> DataFrame:
+    """The links among ``texts`` with a common key; ``rows`` has ``key, node, label``."""
     members = (rows.repartition("key").sortWithinPartitions("key", "label", "node")
                .mapInArrow(_gathered(across), "batch bigint, node bigint, label bigint")
                .dropDuplicates(["batch", "node"]))
-    texts = members.join(homes, "node").join(docs, "doc_id").select("batch", "node", "label", "text")
-    return written(texts.repartition("batch").sortWithinPartitions("batch")
+    return written(members.join(texts, "node").repartition("batch").sortWithinPartitions("batch")
                    .mapInArrow(_links, "node bigint, other bigint"), "set-links")
 
 
@@ -310,15 +320,22 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     found = found.where("counts is null").drop("counts")
     homes = found.where("node is not null and doc_id is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
-    close = homes.select(F.explode("keys").alias("key"), "node", F.col("node").alias("label"))
-    homes = homes.drop("keys")
-    links = _find_links(close, False, homes, docs)
-    labels = connected(links)
-    shared = (docs.mapInArrow(_rarest(order), "key bigint, node bigint")
-              .repartition("key").sortWithinPartitions("key", "node").mapInArrow(_shared, "key bigint, node bigint"))
-    rest = shared.join(labels, "node", "left").select("key", "node", F.coalesce("root", "node").alias("label"))
-    links = links.unionByName(_find_links(rest, True, homes, docs))
+        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("keys").alias("keys"))
+    shared = written(docs.mapInArrow(_rarest(order), "key bigint, node bigint")
+                     .repartition("key").sortWithinPartitions("key", "node")
+                     .mapInArrow(_shared, "key bigint, node bigint"), "shared-ngrams")
+    # a similar set has at least SHARE of a text's size, and they share so many of the rarest
+    over, under = SHARE
+    least = F.floor(F.col("n") * over / (under * MORE)) + 1
+    linkable = written(homes.join(shared.groupBy("node").agg(F.count("*").alias("_shared")), "node")
+                       .where(F.col("_shared") >= least).drop("_shared", "n"), "linkable-sets")
+    homes = homes.select("node", "doc_id")
+    texts = written(linkable.drop("keys").join(docs, "doc_id").select("node", "text"), "linkable-texts")
+    close = linkable.select(F.explode("keys").alias("key"), "node", F.col("node").alias("label"))
+    links = _find_links(close, False, texts)
+    rest = shared.distinct().join(linkable.select("node"), "node").join(connected(links), "node", "left").select(
+        "key", "node", F.coalesce("root", "node").alias("label"))
+    links = links.unionByName(_find_links(rest, True, texts))
 
     # documents are linked through equal sets, similar sets and texts of one doc_id
     same = found.join(homes.withColumnRenamed("doc_id", "home"), "node").select(
