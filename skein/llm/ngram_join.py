@@ -295,7 +295,7 @@ def _find_links(rows: DataFrame, across: bool, texts: DataFrame) -> DataFrame:
     members = (rows.repartition("key").sortWithinPartitions("key", "label", "node")
                .mapInArrow(_gathered(across), "batch bigint, node bigint, label bigint")
                .dropDuplicates(["batch", "node"]))
-    return written(members.join(texts, "node").repartition("batch").sortWithinPartitions("batch")
+    return written(members.hint("merge").join(texts, "node").repartition("batch").sortWithinPartitions("batch")
                    .mapInArrow(_links, "node bigint, other bigint"), "set-links")
 
 
@@ -330,7 +330,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     linkable = written(homes.join(shared.groupBy("node").agg(F.count("*").alias("_shared")), "node")
                        .where(F.col("_shared") >= least).drop("_shared", "n"), "linkable-sets")
     homes = homes.select("node", "doc_id")
-    texts = written(linkable.drop("keys").join(docs, "doc_id").select("node", "text"), "linkable-texts")
+    # their number grows with the documents, so they are never sent to every executor
+    texts = written(linkable.drop("keys").hint("merge").join(docs, "doc_id").select("node", "text"), "linkable-texts")
     close = linkable.select(F.explode("keys").alias("key"), "node", F.col("node").alias("label"))
     links = _find_links(close, False, texts)
     rest = shared.distinct().join(linkable.select("node"), "node").join(connected(links), "node", "left").select(
