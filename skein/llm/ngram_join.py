@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from skein.llm.components import connected
 from skein.llm.corpus import stored, written
+from skein.llm.hashing import BASE, KEYS, mixed, word_hashes
 
 #: Words of an n-gram.
 WORDS = 5
@@ -41,25 +42,6 @@ BINS = 1 << 16
 
 #: A-Z in lower case, and every character that parts words as a blank.
 _FOLDED = bytes(32 if 9 <= c <= 13 else c + 32 if 65 <= c <= 90 else c for c in range(256))
-_RANDOM = np.random.Generator(np.random.PCG64(7))
-_BYTE = _RANDOM.integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE, _MIX, *_KEYS = (_RANDOM.integers(1, 1 << 63, 5, np.uint64) * np.uint64(8) + np.uint64(5)).tolist()
-_INVERSE = pow(_BASE, -1, 1 << 64)
-
-
-def _powers(size: int, known: dict[str, np.ndarray] = {}) -> tuple[np.ndarray, np.ndarray]:
-    """The powers of the hash's base and of its inverse, kept for the next text."""
-    if not known or len(known["up"]) < size:
-        for name, base in (("up", _BASE), ("down", _INVERSE)):
-            factors = np.full(max(size, 1 << 16), base, np.uint64)
-            factors[0] = 1
-            known[name] = np.cumprod(factors)
-    return known["up"], known["down"]
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(_MIX)
-    return values ^ (values >> np.uint64(29))
 
 
 def ngram_set(text: str | None) -> np.ndarray:
@@ -68,19 +50,14 @@ def ngram_set(text: str | None) -> np.ndarray:
     A text with fewer words than an n-gram has its whole sequence of words as one;
     a text without words has none.
     """
-    raw = np.frombuffer((text or "").encode().translate(_FOLDED), np.uint8)
-    edges = np.flatnonzero(np.diff(raw == 32, prepend=True, append=True))
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
+    words = word_hashes((text or "").encode().translate(_FOLDED))[:, 0]
+    if not len(words):
         return np.zeros(0, np.uint64)
-    up, down = _powers(len(raw) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[raw] * up[:len(raw)])])
-    words = _mixed((sums[ends] - sums[starts]) * down[starts])
     width = min(WORDS, len(words))
     grams = np.zeros(len(words) - width + 1, np.uint64)
     for k in range(width):
-        grams = grams * np.uint64(_BASE) + words[k:k + len(grams)]
-    return np.unique(_mixed(grams))
+        grams = grams * np.uint64(BASE) + words[k:k + len(grams)]
+    return np.unique(mixed(grams))
 
 
 def set_id(grams: np.ndarray) -> int:
@@ -96,7 +73,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column("text"):
             grams = ngram_set(text.as_py())
             bins.append(grams >> np.uint64(48))
-            keys = [int((grams * np.uint64(k)).min().view(np.int64)) for k in _KEYS] if len(grams) else []
+            keys = [int((grams * np.uint64(k)).min().view(np.int64)) for k in KEYS] if len(grams) else []
             rows.append((len(grams), set_id(grams) if keys else None, keys))
         if rows:
             counts += np.bincount(np.concatenate(bins).astype(np.int64), minlength=BINS)

@@ -137,7 +137,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     that fail the base rules are never kept and take no part in the estimates;
     empty texts are among them.  ``distance`` is null for them.
     """
-    stats = written(_with_peers(text_statistics(docs)), "text-statistics")
+    stats = written(_with_peers(written(text_statistics(docs), "text-statistics")), "statistics-with-peers")
     sound = stats.where(~F.col("base_failed")).select("peers", *FEATURES)
     middles = sound.groupBy("peers").agg(*[F.median(name).alias(f"m{j}") for j, name in enumerate(FEATURES)])
     # the first core: closest to the medians, each statistic on its own scale

@@ -13,7 +13,6 @@ whole text, in pieces that overlap by the widest filter.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -23,15 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm.corpus import stored
+from skein.llm.hashing import word_hashes
 
 #: Most labelled documents that the network is fitted on.
-SAMPLE = 6_000
+SAMPLE = 5_000
 #: Rows and columns of the embedding table; widths of the filters and filters of each.
 ROWS, SIZE, WIDTHS, FILTERS = 1 << 15, 8, (1, 2, 3), 8
 #: Letters of the beginnings that a word is known by, besides the word itself.
 STEMS = (3, 4, 5, 7)
-#: Words that are remembered before a task starts anew.
-REMEMBERED = 300_000
 #: Passes over the sample, documents of a step, and size of a step.
 EPOCHS, STEP, RATE = 12, 32, 0.02
 #: Words scored at a time.
@@ -40,37 +38,28 @@ PIECE = 50_000
 COMMON_WORDS = {"en": ("the", "and", "of", "to", "that", "with"), "de": ("der", "die", "und", "das", "ist", "von"),
                 "fr": ("le", "les", "des", "et", "que", "dans"), "es": ("el", "los", "las", "que", "y", "del")}
 
-_WORD = re.compile(r"[^\W\d_]+")
+#: Everything in ASCII that is no letter, as a blank.
+_LETTERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
 
-class WordRows:
-    """Gives the embedding rows of a text's words, and remembers the words it has met."""
+def word_rows(text: str | None) -> np.ndarray:
+    """The embedding rows of each word: of the word itself, then of its beginnings."""
+    letters = np.frombuffer((text or "").lower().encode("utf-32-le"), np.uint32)
+    one_byte = np.where(letters < 128, letters, 128 + letters % 127).astype(np.uint8)  # so that stems count letters
+    hashes = word_hashes(one_byte.tobytes().translate(_LETTERS), STEMS)
+    return (hashes % np.uint64(ROWS - 1)).astype(np.int32) + 1
 
-    def __init__(self) -> None:
-        self.known: dict[str, int] = {}
-        self.rows = np.zeros((1024, 1 + len(STEMS)), np.int32)
 
-    def __call__(self, text: str | None) -> np.ndarray:
-        """One line for each word: the row of the word, then those of its beginnings."""
-        words = _WORD.findall((text or "").lower())
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        for word in set(words).difference(self.known):
-            if len(self.known) == len(self.rows):
-                self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-            parts = [word, *(f"{word[:n]}-{n}" for n in STEMS)]
-            self.rows[len(self.known)] = [zlib.crc32(part.encode()) % (ROWS - 1) + 1 for part in parts]
-            self.known[word] = len(self.known)
-        return self.rows[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))]
-
-
-_MARKS = [WordRows()(" ".join(words))[:, 0] for words in COMMON_WORDS.values()]
+#: For each embedding row the number of the language that it is a common word of, or 0.
+_LANGUAGES = np.zeros(ROWS, np.int8)
+for _number, _words in enumerate(COMMON_WORDS.values(), 1):
+    _LANGUAGES[word_rows(" ".join(_words))[:, 0]] = _number
 
 
 def language(rows: np.ndarray) -> int:
     """The number of the language whose common words a text has most of; 0 for none."""
-    counts = [np.isin(rows[:, 0], marks).sum() for marks in _MARKS]
-    return int(np.argmax(counts)) + 1 if any(counts) else 0
+    counts = np.bincount(_LANGUAGES[rows[:, 0]], minlength=2)
+    return int(counts[1:].argmax()) + 1 if counts[1:].any() else 0
 
 
 class TextNetwork:
@@ -166,7 +155,6 @@ def fitted(docs: DataFrame, labels: DataFrame, seed: int = 1) -> TextNetwork:
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).select("doc_id", F.col("toxic").cast("int").alias("toxic")))
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]).collect()
     rows.sort(key=lambda r: zlib.crc32(str(r.doc_id).encode()))
-    word_rows = WordRows()
     texts = [word_rows(r.text) for r in rows]
     labels = np.array([r.toxic for r in rows], np.float32)
     network = TextNetwork(seed)
@@ -186,7 +174,6 @@ def toxicity_scores(docs: DataFrame, network: TextNetwork) -> DataFrame:
     without words.  One row for each row of ``docs``.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_rows = WordRows()
         for batch in batches:
             scores = [network.score(word_rows(text.as_py())) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"])
