@@ -11,14 +11,19 @@ def double_text(value: Column | str) -> Column:
     digit after the point: ``21.5``, ``-3.0``, ``30.0``; null stays null.
 
     Spark's own double-to-string cast already gives the shortest digits; it only
-    switches to exponent form outside [1e-3, 1e7).  Those values are re-rendered in
-    plain decimal through an exact decimal cast.
+    switches to exponent form outside [1e-3, 1e7).  There the point is moved within
+    those digits, so no digit is lost.
     """
     col = F.col(value) if isinstance(value, str) else value
     text = col.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(col.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
-    return F.when(text.contains("E") & plain.isNotNull(), plain).otherwise(text)
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.rtrim(F.translate(F.substring_index(text, "E", 1), "-.", ""), F.lit("0"))
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    whole = F.rpad(digits, exponent + 1, "0")
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(sign, whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return F.when(~text.contains("E"), text).when(exponent < 0, small).otherwise(large)
 
 
 def exact_sum(value: Column | str) -> Column:
@@ -26,13 +31,13 @@ def exact_sum(value: Column | str) -> Column:
 
     A plain double sum depends on the order rows meet in, and so on
     partitioning; the decimal sum gives the same, correctly rounded result
-    however the data is split.  Values are taken at 10 decimal places.  When a
-    value (infinite, NaN, or beyond 1e27) or the total does not fit the decimal,
-    the plain double sum is returned instead, so no input makes the job fail.
+    however the data is split.  It is used only if every value is the same with 10
+    decimal places and the total fits; otherwise the plain double sum is returned,
+    so no digit is lost and no input makes the job fail.
     """
     col = F.col(value) if isinstance(value, str) else value
     dec = col.try_cast("decimal(38,10)")
     exact = F.try_sum(dec)
-    unfit = F.count(F.when(col.isNotNull() & dec.isNull(), 1))
+    unfit = F.count(F.when(col.isNotNull() & ~dec.cast("double").eqNullSafe(col), 1))
     fits = (unfit == 0) & (exact.isNotNull() | (F.count(col) == 0))
     return F.when(fits, exact.cast("double")).otherwise(F.sum(col))

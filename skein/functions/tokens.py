@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 
 def split_words(line: Column | str, delimiter: str = " ") -> Column:
-    """Array of the words of ``line`` under the rules above (null for a null line)."""
+    """Array of the words of ``line`` under the rules above (null for a null line).
+
+    ``delimiter`` is one character.
+    """
     col = F.col(line) if isinstance(line, str) else line
     quoted = re.escape(delimiter)
-    stripped = F.regexp_replace(col, f"({quoted})+$", "")
+    stripped = F.rtrim(col, F.lit(delimiter))
     return (
         F.when(col == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

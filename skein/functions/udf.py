@@ -27,8 +27,8 @@ RETURN
   SELECT CAST(p + 1 AS INT), w, CAST(char_length(w) AS INT)
   FROM (SELECT posexplode(
           CASE WHEN s = '' THEN array('')
-               WHEN regexp_replace(s, '_+$', '') = '' THEN CAST(array() AS ARRAY<STRING>)
-               ELSE split(regexp_replace(s, '_+$', ''), '_', -1) END) AS (p, w))
+               WHEN trim(TRAILING '_' FROM s) = '' THEN CAST(array() AS ARRAY<STRING>)
+               ELSE split(trim(TRAILING '_' FROM s), '_', -1) END) AS (p, w))
 """
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 from skein.functions.tokens import split_words
 
 #: Integer text: decimal digits with an optional leading minus, nothing else.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 #: Finite decimal text: optional sign, digits with an optional point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 #: White space removed from both ends of a CSV temperature field.
 EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
