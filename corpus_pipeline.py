@@ -23,8 +23,8 @@ def keep_sound(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Takes lines that repeat earlier ones out of the texts."""
-    return without_repeated_lines(docs)
+    """Takes lines that repeat earlier ones out of the texts; documents without any others go."""
+    return without_repeated_lines(docs).where(r"text is null or text rlike '[^ \\t-\\r]'")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
