@@ -1,21 +1,21 @@
 """Encoding text with a SentencePiece vocabulary of merges, and decoding it.
 
 Byte-pair merging with seeded dropout: while a word's possible merges are taken from
-an agenda in order of rank, a keyed hash skips some of them.  Another seed or
-variant gives another segmentation into the same vocabulary, which a model can be
-trained on for robustness; every segmentation decodes to the same text.  Without
+an agenda in order of rank, a hash of the seed, the document and the word's place
+skips some of them.  So a word is segmented anew wherever it stands, which a model can
+be trained on for robustness; every segmentation decodes to the same text.  Without
 dropout the result is the library's own encoding.
 
 The vocabulary is read, never trained.  Pieces never join a letter with punctuation
-or reach over a blank, so a text is encoded word by word, and each task remembers
-the words it has seen.
+or reach over a blank, so a text is encoded word by word.  What a word becomes depends
+only on which of its merges are skipped, so each task remembers the result by both.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
-import zlib
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -25,13 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from skein.llm.corpus import stored
+from skein.llm.hashing import KEYS, mixed
 
 #: How a vocabulary writes a blank.
 BLANK = "▁"
-#: Share of merges skipped, and how many segmentations of one word a corpus gets.
-DROPOUT, VARIANTS = 0.1, 2
-#: Words a task remembers before it starts anew.
-REMEMBERED = 600_000
+#: Share of merges skipped.
+DROPOUT = 0.1
+#: Segmentations a task remembers before it starts anew, and the longest words among them.
+REMEMBERED, LONGEST = 600_000, 32
 #: Stands for a character that has been merged into the symbol before it.
 GONE = -2
 
@@ -68,15 +69,27 @@ class PieceCoder:
         for byte, i in self.byte_ids.items():
             self.bytes_of[i] = bytes([byte])
         self.parts = PARTS if all(len(PARTS.findall(text)) == 1 for text in texts) else LOOSE_PARTS
-        self.limit, self.seed = int(dropout * (1 << 32)), seed
-        self.known: dict[int, dict[str, tuple[int, ...]]] = {}
-
-    def _segment(self, part: str, variant: int) -> tuple[int, ...]:
-        """Merges the characters of one part, best merge first, leftmost first."""
-        merges, limit, end = self.merges, self.limit, len(part)
+        self.kept = math.log1p(-dropout) if dropout < 1 else -math.inf
+        self.seed = seed
+        self.known: dict[str | tuple, tuple[int, tuple[int, ...]]] = {}
+
+    def _gaps(self, key: int, places: np.ndarray, turn: np.ndarray | int) -> np.ndarray:
+        """How many merges the words at ``places`` take before they skip the next one."""
+        if not self.kept:
+            return np.full(len(places), 1 << 40)
+        keys = mixed(places.astype(np.uint64) * np.uint64(KEYS[0]) + np.uint64(key))
+        drawn = mixed(keys + np.asarray(turn, np.uint64) * np.uint64(KEYS[1]))
+        return (np.log(((drawn >> np.uint64(11)) + 0.5) / (1 << 53)) / self.kept).astype(np.int64)
+
+    def _segment(self, part: str, skipped: set[int]) -> tuple[int, tuple[int, ...]]:
+        """Merges the characters of one part, best merge first, leftmost first.
+
+        ``skipped`` has the merges to leave out, by their turn.  Returns the number of
+        turns and the ids.
+        """
+        merges, turn, end = self.merges, -1, len(part)
         symbols = [self.order.get(c, -1) for c in part]
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        key = zlib.crc32(part.encode(), (self.seed * 65_599 + variant) & 0xFFFFFFFF)
         agenda = [(merged << 32) + i for i in range(end - 1)
                   if (merged := merges.get((symbols[i] << 32) + symbols[i + 1])) is not None]
         heapify(agenda)
@@ -86,7 +99,8 @@ class PieceCoder:
             right = after[left]
             if right >= end or merges.get((symbols[left] << 32) + symbols[right]) != merged:
                 continue  # one of the two has gone into another merge
-            if limit and ((key ^ candidate * 0x9E3779B1) * 0xC2B2AE3D27D4EB4F >> 29 & 0xFFFFFFFF) < limit:
+            turn += 1
+            if turn in skipped:
                 continue
             symbols[left], symbols[right] = merged, GONE
             following = after[left] = after[right]
@@ -103,24 +117,46 @@ class PieceCoder:
                 ids.append(self.ids[symbol])
             elif symbol != GONE:  # a character without a piece is written as its bytes
                 ids += [self.byte_ids[b] for b in part[at].encode()]
-        return tuple(ids)
-
-    def encode(self, text: str, variant: int = 0) -> list[int]:
+        return turn + 1, tuple(ids)
+
+    def _remembered(self, path: str | tuple) -> tuple[int, tuple[int, ...]]:
+        """The turns and ids of ``path``: a part, or a path and the next merge skipped."""
+        if (found := self.known.get(path)) is None:
+            part, skipped = path, set()
+            while isinstance(part, tuple):
+                part, turn = part
+                skipped.add(turn)
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            found = self.known[path] = self._segment(part, skipped)
+        return found
+
+    def encode(self, text: str, doc_id: int = 0) -> list[int]:
         """Piece ids of a text.  As such vocabularies expect, a blank goes before it."""
         if not text:
             return []
-        known = self.known.setdefault(variant, {})
-        parts = self.parts.findall(" " + text)
-        found = list(map(known.get, parts))
-        if None in found:
-            if len(known) > REMEMBERED // VARIANTS:
-                known.clear()
-            for at, part in enumerate(parts):
-                if found[at] is None:
-                    if (ids := known.get(part)) is None:
-                        ids = known[part] = self._segment(part, variant)
-                    found[at] = ids
-        return list(chain.from_iterable(found))
+        paths: list[str | tuple] = self.parts.findall(" " + text)
+        key = (self.seed * KEYS[1] + doc_id * KEYS[2]) % (1 << 64)
+        found = list(map(self.known.get, paths))
+        for at, part in enumerate(paths):
+            if found[at] is None:
+                if len(part) <= LONGEST:
+                    found[at] = self._remembered(part)
+                else:  # a merge adds two candidates at most, so no word has more turns than this
+                    turns = np.arange(3 * len(part))
+                    skipped = np.cumsum(self._gaps(key, np.full(len(turns), at), turns) + 1) - 1
+                    found[at] = 0, self._segment(part, set(skipped[skipped < len(turns)].tolist()))[1]
+        places, turn = np.arange(len(paths)), 0
+        skips = self._gaps(key, places, turn)
+        while len(places):
+            turns = np.fromiter((found[at][0] for at in places.tolist()), np.int64, len(places))
+            places, skips = places[skips < turns], skips[skips < turns]
+            for at, skip in zip(places.tolist(), skips.tolist(), strict=True):
+                path = paths[at] = paths[at], skip
+                found[at] = self._remembered(path)
+            turn += 1
+            skips = skips + 1 + self._gaps(key, places, turn)
+        return list(chain.from_iterable(ids for _, ids in found))
 
     def decode(self, ids: list[int]) -> str:
         """The text that the ids came from, whichever merges were skipped."""
@@ -132,8 +168,8 @@ def encode_documents(docs: DataFrame, model_path: str, dropout: float = DROPOUT,
 
     Returns one row per row of ``docs``: ``doc_id, n_tokens, token_ids`` and
     ``lossless``, whether the ids decode to the text.  A null text counts as empty and
-    has no ids.  A document's variant follows from its ``doc_id`` and ``seed``, so a
-    repeated run gives the same ids.  Only the driver reads ``model_path``.
+    has no ids.  Which merges are skipped follows from ``seed``, ``doc_id`` and the word's
+    place, so a repeated run gives the same ids.  Only the driver reads ``model_path``.
     """
     with open(model_path, "rb") as file:
         model = file.read()
@@ -145,7 +181,7 @@ def encode_documents(docs: DataFrame, model_path: str, dropout: float = DROPOUT,
                 part = batch.slice(start, 256)
                 keys = part.column("doc_id").to_pylist()
                 texts = [text or "" for text in part.column("text").to_pylist()]
-                coded = [coder.encode(text, (key or 0) % VARIANTS) for key, text in zip(keys, texts, strict=True)]
+                coded = [coder.encode(text, key or 0) for key, text in zip(keys, texts, strict=True)]
                 sizes = np.array([len(ids) for ids in coded], np.int64)
                 ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 flat = np.fromiter(chain.from_iterable(coded), np.int32, count=int(ends[-1]))

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from skein.llm.pieces import PieceCoder, encode_documents, vocabulary_path
@@ -26,3 +28,26 @@ def test_odd_rows(spark, model):
     got = encode_documents(docs, vocabulary_path()).collect()
     assert [r.doc_id for r in got] == [i for i, _ in rows] and all(r.lossless for r in got)
     assert got[0].n_tokens == got[1].n_tokens == 0 and encode_documents(docs.limit(0), vocabulary_path()).count() == 0
+
+
+def test_a_word_is_segmented_anew_wherever_it_stands(spark, model):
+    docs = spark.createDataFrame([(i, "segmentation " * 50) for i in range(60)], "doc_id long, text string")
+    got = [r.token_ids for r in encode_documents(docs, vocabulary_path()).collect()]
+    assert len(set(map(tuple, got))) == 60
+    assert all(len({tuple(ids[i:i + 4]) for i in range(len(ids) - 3)}) > 10 for ids in got)
+
+
+def test_remembered_words_vary_like_single_ones(model):
+    coder, rng, n = PieceCoder(model, dropout=0.1), random.Random(2), 20_000
+    alone = [coder._segment(" the", {turn for turn in range(12) if rng.random() < 0.1})[1] for _ in range(n)]
+    whole = PieceCoder(model, dropout=0).encode("the")[0]
+    together = coder.encode(" ".join(["the"] * n), 7)
+    assert abs(together.count(whole) - alone.count((whole,))) < 0.02 * n
+
+
+def test_without_dropout_as_the_library(model):
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    text = "Several words, with marks; and internationalization-of-everything-that-is-long 1234."
+    assert PieceCoder(model, dropout=0).encode(text) == library.encode(text)
