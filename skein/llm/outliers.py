@@ -89,17 +89,25 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.sqrt(F.col("n_capitals") / n).alias("capitals"), F.sqrt(F.col("n_repeat_words") / n).alias("repeats"))
 
 
-def _with_peers(stats: DataFrame) -> DataFrame:
-    """Adds ``peers``: the group whose documents a document is compared with."""
+def _peer_groups(stats: DataFrame) -> DataFrame:
+    """The group ``peers`` that the documents of each ``lang, source`` are compared with.
+
+    ``groups`` are all that these documents belong to: source, language and everything.
+    """
     sizes = stats.where(~F.col("base_failed")).groupBy("lang", "source").agg(F.count("*").alias("_n"))
     languages = sizes.groupBy("lang").agg(F.sum("_n").alias("_of_lang"))
-    named = sizes.join(languages, "lang").select(
-        "lang", "source",
-        F.when(F.col("_n") >= SMALLEST_GROUP, F.struct(F.lit(2).alias("level"), "lang", "source"))
-        .when(F.col("_of_lang") >= SMALLEST_GROUP, F.struct(F.lit(1).alias("level"), "lang", F.lit("").alias("source")))
-        .otherwise(F.struct(F.lit(0).alias("level"), F.lit("").alias("lang"), F.lit("").alias("source")))
-        .alias("peers"))
-    return stats.join(named, ["lang", "source"], "left")
+    own = F.struct(F.lit(2).alias("level"), "lang", "source")
+    language = F.struct(F.lit(1).alias("level"), "lang", F.lit("").alias("source"))
+    everything = F.struct(F.lit(0).alias("level"), F.lit("").alias("lang"), F.lit("").alias("source"))
+    return sizes.join(languages, "lang").select(
+        "lang", "source", F.array(own, language, everything).alias("groups"),
+        F.when(F.col("_n") >= SMALLEST_GROUP, own).when(F.col("_of_lang") >= SMALLEST_GROUP, language)
+        .otherwise(everything).alias("peers"))
+
+
+def _middle(value: Column | str) -> Column:
+    """The median, to one in 10,000 ranks: its state stays small in a group of any size."""
+    return F.percentile_approx(value, 0.5)
 
 
 def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -137,13 +145,19 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     that fail the base rules are never kept and take no part in the estimates;
     empty texts are among them.  ``distance`` is null for them.
     """
-    stats = written(_with_peers(written(text_statistics(docs), "text-statistics")), "statistics-with-peers")
-    sound = stats.where(~F.col("base_failed")).select("peers", *FEATURES)
-    middles = sound.groupBy("peers").agg(*[F.median(name).alias(f"m{j}") for j, name in enumerate(FEATURES)])
+    stats = written(text_statistics(docs), "text-statistics")
+    named = written(_peer_groups(stats), "peer-groups")
+    # a document counts in each of its groups that any document is compared with
+    members = named.select("lang", "source", F.explode("groups").alias("peers")).join(
+        named.select("peers").distinct(), "peers", "left_semi")
+    sound = written(stats.where(~F.col("base_failed")).join(members, ["lang", "source"]).select("peers", *FEATURES),
+                    "sound-statistics")
+    stats = stats.join(named.drop("groups"), ["lang", "source"], "left")
+    middles = sound.groupBy("peers").agg(*[_middle(name).alias(f"m{j}") for j, name in enumerate(FEATURES)])
     # the first core: closest to the medians, each statistic on its own scale
     near = sound.join(middles, "peers")
     scales = near.groupBy("peers").agg(
-        *[(F.median(F.abs(F.col(name) - F.col(f"m{j}"))) * 1.4826 + least).alias(f"l{j}{j}")
+        *[(_middle(F.abs(F.col(name) - F.col(f"m{j}"))) * 1.4826 + least).alias(f"l{j}{j}")
           for j, (name, least) in enumerate(FEATURES.items())])
     estimates = middles.join(scales, "peers").select(
         "*", *[F.lit(0.0).alias(f"l{j}{k}") for j in range(len(FEATURES)) for k in range(j)])
@@ -154,7 +168,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         estimates = written(_estimates(core), "core-estimates")
     # scaled so that the median distance is that of a normal sample
     scale = _with_distance(sound, estimates).groupBy("peers").agg(
-        (F.greatest(F.median("distance"), F.lit(MEDIAN_DISTANCE)) / MEDIAN_DISTANCE).alias("_scale"))
+        (F.greatest(_middle("distance"), F.lit(MEDIAN_DISTANCE)) / MEDIAN_DISTANCE).alias("_scale"))
     judged = _with_distance(stats, estimates.join(scale, "peers").drop("_scale")).join(scale, "peers", "left")
     distance = F.when(~F.col("base_failed"), F.col("distance") / F.col("_scale"))
     return judged.select(

@@ -1,3 +1,5 @@
+import random
+
 from skein.llm.outliers import quality_verdicts, sound_documents
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string"
@@ -14,3 +16,13 @@ def test_counts_and_base_rules(spark):
     assert {i for i, r in got.items() if r.base_failed} == {1, 2, 3, 4, 6} and got[5].kept
     assert [r.doc_id for r in sound_documents(docs).collect()] == [5, 5]
     assert quality_verdicts(docs.limit(0)).count() == 0
+
+
+def test_a_small_source_is_compared_with_all_of_its_language(spark):
+    rng = random.Random(1)
+    prose = [" ".join("".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) for _ in range(120)) for _ in range(250)]
+    # made-up junk: long words in capitals with marks
+    junk = [" ".join("".join(rng.choices("ABCDEFGH#%", k=25)) for _ in range(120)) for _ in range(30)]
+    rows = [(i, text, "en", "large" if i < 250 else "small", "") for i, text in enumerate(prose + junk)]
+    got = quality_verdicts(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id for r in got if not r.kept} == set(range(250, 280))
