@@ -30,9 +30,15 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 AROUND = {"nav", "footer", "aside", "form", "dialog", "menu"}
 AROUND_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert"}
 AROUND_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|comments?|"
+    r"(?:^|[\s_-])(?<!has[_-])(?<!with[_-])(?<!no[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|comments?|"
     r"replies|respond|disqus|cookies?|consent|gdpr|notice|alert|newsletter|subscribe|signup|login|share|sharing|"
     r"social|related|recommended|widget|popup|modal|overlay|pagination)(?:$|[\s_-])", re.IGNORECASE)
+#: Those among them in which an article element is no main text: a comment, or a
+#: teaser of another page.  Around the others, it may wrap the whole page.
+APART, APART_ROLES = {"nav", "footer", "aside", "menu"}, {"navigation", "contentinfo", "complementary"}
+APART_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|comments?|replies|respond|disqus|related|recommended)(?:$|[\s_-])",
+    re.IGNORECASE)
 #: Elements that hold the article itself.
 MAIN = {"article", "main"}
 
@@ -76,6 +82,9 @@ LABELLED_BLOCKS = [
     (PLAIN, 35, 0.1, 60, 0.0, 7, 0.0, 1),         # last paragraph
     (PLAIN, 20, 0.0, 36, 0.0, 3, 0.0, 1),         # last paragraph before the copyright line
     (PLAIN, 80, 0.2, 0, 0.0, 0, 0.0, 1),          # the only block
+    (PLAIN, 5, 0.0, 0, 0.0, 0, 0.0, 1),           # the only block, a short one
+    (PLAIN, 20, 0.0, 60, 0.0, 0, 0.0, 1),         # short last paragraph
+    (PLAIN, 20, 0.0, 7, 0.0, 0, 0.0, 1),          # short only paragraph behind a heading
 ]
 
 
@@ -122,7 +131,8 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[int, str, int]] = []
-        self.open: list[tuple[str, int, bool, bool]] = [("", PLAIN, False, False)]  # tag, kind, unshown, in a link
+        # tag, kind, unshown, in a link, apart from the article
+        self.open: list[tuple[str, int, bool, bool, bool]] = [("", PLAIN, False, False, False)]
         self.pieces: list[str] = []
         self.linked = 0
 
@@ -139,18 +149,22 @@ class _Blocks(HTMLParser):
             self.end_block()
         if tag in VOID:
             return
-        _, kind, unshown, in_link = self.open[-1]
+        parent, kind, unshown, in_link, apart = self.open[-1]
         named = dict(attrs) if attrs else {}
-        if tag in MAIN and kind != SURROUNDING:
+        names = f"{named.get('class') or ''} {named.get('id') or ''}" if named else ""
+        if tag in MAIN and not apart:
             kind = ARTICLE
+        elif tag == "form" and parent in ("", "html", "body"):
+            pass  # some sites wrap the whole page in a form
         elif tag in AROUND or tag == "header" and kind != ARTICLE:
             kind = SURROUNDING
         elif named and tag not in ("html", "body", "article", "main", "a"):
-            names = f"{named.get('class') or ''} {named.get('id') or ''}"
             if named.get("role") in AROUND_ROLES or AROUND_NAMES.search(names):
                 kind = SURROUNDING
+        if kind == SURROUNDING and not apart:
+            apart = tag in APART or named.get("role") in APART_ROLES or bool(APART_NAMES.search(names))
         hidden = "hidden" in named or "display:none" in (named.get("style") or "").replace(" ", "").lower()
-        self.open.append((tag, kind, unshown or hidden or tag in UNSHOWN, in_link or tag == "a"))
+        self.open.append((tag, kind, unshown or hidden or tag in UNSHOWN, in_link or tag == "a", apart))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a closing slash has no meaning in HTML
@@ -166,7 +180,7 @@ class _Blocks(HTMLParser):
                 break  # a stray end tag closes nothing outside its block
 
     def handle_data(self, data: str) -> None:
-        _, _, unshown, in_link = self.open[-1]
+        _, _, unshown, in_link, _ = self.open[-1]
         if not unshown:
             self.pieces.append(data)
             if in_link:

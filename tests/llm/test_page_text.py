@@ -49,3 +49,19 @@ def test_broken_markup_never_fails():
 
 def test_no_pages(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_wrapped_pages():
+    text = "A short text that is the whole page."
+    for start in ('<form id="f">', '<div class="has-sidebar">', '<div class="modal">', '<body><form><div class="page">'):
+        assert page_text.main_text(f"{start}<article><p>{text}</p></article>", TREE) == text
+    for start in ("", "<body><form>", '<div class="has-sidebar">', "<h1>A heading of the page</h1>"):
+        assert page_text.main_text(f"{start}<p>{text}</p>", TREE).endswith(text)
+    for start in ("<nav>", "<aside>", '<div class="comments">'):
+        assert page_text.main_text(f"{start}<article><p>{text}</p></article>", TREE) == ""
+
+
+def test_short_last_paragraph():
+    long = "some words of a long paragraph that tells a story " * 6
+    last = "And this is how the long story came to its end after so many years."
+    assert page_text.main_text(f"<p>{long}</p><p>{last}</p>", TREE).endswith(last)
