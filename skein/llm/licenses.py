@@ -7,8 +7,11 @@ must be is calibrated by leaving out each labelled paragraph in turn.  A family
 reported only if the paragraph also resembles one of its templates; otherwise a notice
 is of an unknown family.
 
+Consecutive lines of wrapped text are judged together, and each of them alone as well,
+since a notice may stand between lines of other text.
+
 Training takes a moment on a table of fixed size; scoring is column expressions that
-each task applies to its rows without a shuffle.
+each task applies to its rows.  Only the notices found are shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import re
 from collections import defaultdict
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.llm.corpus import stored
@@ -66,8 +69,12 @@ LABELLED_PARAGRAPHS = [
 #: Words that a notice of any licence has next to each other, for notices of families
 #: without labelled paragraphs.
 NOTICE = r" (?:licen[sc]ed under|released under the \S+(?: \S+)? licen[sc]e|spdx licen[sc]e) "
+#: The same for a whole paragraph, where the name of the licence may come later.
+WHOLE_NOTICE = r" (?:(?:distributed|released|published|available) under|terms of) (?:\S+ ){1,6}?licen[sc]e "
 #: Least share of a template's word pairs that a paragraph must have.
 LEAST_RESEMBLANCE = 0.5
+#: Longest line of wrapped text.  A longer one is a paragraph of its own.
+WIDTH = 120
 #: Steps of the training, their size, and the weight decay.
 ROUNDS, RATE, DECAY = 300, 0.5, 0.002
 
@@ -118,11 +125,34 @@ def _model() -> tuple[dict[str, dict[str, float]], float]:
     return train(rows), min(max(wrong), 0.9)
 
 
+def _paragraphs(docs: DataFrame) -> DataFrame:
+    """The paragraphs of each text: ``doc_id``, the number ``at`` of the first line, and ``lines``."""
+    lines = evaluate_once(docs.select("doc_id", F.split("text", "\n").alias("lines")))
+    # 0 for a blank line, 1 for one that may be wrapped, 2 for a longer one
+    kinds = evaluate_once(lines.select("*", F.transform("lines", lambda line: F.when(~line.rlike(r"[^ \t-\r]"), 0)
+                                       .when(F.length(line) <= WIDTH, 1).otherwise(2)).alias("kinds")))
+
+    def edges(step: int) -> Column:
+        return F.expr(f"""filter(transform(kinds, (kind, i) -> if(
+            kind = 2 or kind = 1 and coalesce(get(kinds, i + {step}), 0) <> 1, i, null)), i -> i is not null)""")
+
+    ranges = evaluate_once(kinds.select("doc_id", "lines", edges(-1).alias("first"), edges(1).alias("last")))
+    return ranges.select("doc_id", F.explode(F.expr(
+        "zip_with(first, last, (a, b) -> struct(a as at, slice(lines, a + 1, b - a + 1) as lines))")).alias("p")).select(
+        "doc_id", "p.*")
+
+
+def _spread(text: Column) -> Column:
+    """The words of a text in lower case, each between blanks."""
+    return F.regexp_replace(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), _WORDS, " ")
+
+
 def license_notices(docs: DataFrame) -> DataFrame:
-    """The licence notices in whole texts, one row for each paragraph that is one.
+    """The licence notices in whole texts, one row for each line or paragraph that is one.
 
-    Takes ``doc_id, text``; a paragraph is a line.  Returns ``doc_id, paragraph`` (from
-    0), ``family``, ``probability``, ``resemblance`` to the closest template and the
+    Takes ``doc_id, text``.  A paragraph whose family one of its lines shows alone is
+    not repeated.  Returns ``doc_id, paragraph``, the line on which the notice starts
+    (from 0), ``family``, ``probability``, ``resemblance`` to the closest template and the
     ``notice`` itself.  ``family`` is ``unknown`` for a notice that the model is not
     sure of or that resembles no template.  Null and empty texts have no notices;
     repeated rows repeat theirs.
@@ -132,11 +162,19 @@ def license_notices(docs: DataFrame) -> DataFrame:
     templates = [(name, _pairs(text)) for name, text in LABELLED_PARAGRAPHS if name != OTHER]
     known = F.array(*[F.struct(F.lit(pair).alias("pair"), F.array(*[F.lit(float(w[n])) for n in names]).alias("w"))
                       for pair, w in sorted(weights.items())])
-    lines = evaluate_once(docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "notice")).select(
-        "*", F.concat(F.lit(" "), F.regexp_replace(F.lower("notice"), _WORDS, "  "), F.lit(" ")).alias("_spread")))
-    # blanks are doubled so that neighbouring pairs do not share one
-    lines = lines.select("doc_id", "paragraph", "notice", F.regexp_replace("_spread", " +", " ").alias("_words"))
-    found = evaluate_once(lines.withColumn("_found", F.filter(known, lambda f: F.contains("_words", f["pair"]))))
+    joined = evaluate_once(_paragraphs(docs).withColumn("notice", F.array_join("lines", "\n")))
+    joined = evaluate_once(joined.withColumn("_words", _spread(F.col("notice"))))
+    joined = evaluate_once(joined.withColumn("_found", F.filter(known, lambda f: F.contains("_words", f["pair"]))))
+    # a line has no other pairs than its paragraph
+    parts = evaluate_once(joined.where((F.size("_found") > 0) | F.col("_words").rlike(NOTICE)).select(
+        "doc_id", F.col("at").alias("_start"), F.xxhash64("notice").alias("_hash"), "_found", F.expr("""concat(
+            array(struct(at as paragraph, notice, _words as words, true as whole)),
+            if(size(lines) = 1, array(), transform(lines, (line, i) ->
+                struct(at + i as paragraph, line as notice, string(null) as words, false as whole))))""").alias("_parts")))
+    parts = parts.select("doc_id", "_start", "_hash", "_found", F.explode("_parts").alias("p"))
+    parts = evaluate_once(parts.select("doc_id", "_start", "_hash", "_found", "p.paragraph", "p.notice", "p.whole",
+                                       F.coalesce("p.words", _spread(F.col("p.notice"))).alias("_words")))
+    found = evaluate_once(parts.withColumn("_found", F.filter("_found", lambda f: F.contains("_words", f["pair"]))))
 
     def score(k: int) -> Column:
         return F.aggregate("_found", F.lit(1.0 if names[k] == OTHER else 0.0), lambda total, f: total + f["w"][k])
@@ -144,17 +182,22 @@ def license_notices(docs: DataFrame) -> DataFrame:
     scored = found.where(F.size("_found") > 0).withColumn("_scores", F.array(*map(score, range(len(names)))))
     family = F.get(F.array(*map(F.lit, names)), F.array_position("_scores", F.array_max("_scores")).cast("int") - 1)
     total = F.aggregate("_scores", F.lit(0.0), lambda t, s: t + F.exp(s - F.array_max("_scores")))
-    judged = scored.select("doc_id", "paragraph", "notice", "_words", family.alias("_family"), (1 / total).alias("probability"),
-                           F.transform("_found", lambda f: f["pair"]).alias("_pairs"))
-    judged = judged.where((F.col("_family") != OTHER) | F.col("_words").rlike(NOTICE))
+    judged = scored.select(
+        "doc_id", "_start", "_hash", "whole", "paragraph", "notice", "_words", family.alias("_family"),
+        (1 / total).alias("probability"), F.transform("_found", lambda f: f["pair"]).alias("_pairs"))
+    taken = (F.col("_family") != OTHER) & (F.col("probability") >= limit)
     alike = F.greatest(F.lit(0.0), *[
         F.when(F.col("_family") == name, F.size(F.array_intersect("_pairs", F.array(*map(F.lit, sorted(pairs))))) / len(pairs))
         for name, pairs in templates])
-    sure = (F.col("_family") != OTHER) & (F.col("probability") >= limit) & (F.col("resemblance") >= LEAST_RESEMBLANCE)
-    return (judged.withColumn("resemblance", alike)
-            .where(sure | F.col("_words").rlike(NOTICE))
-            .select("doc_id", "paragraph", F.when(sure, F.col("_family")).otherwise(UNKNOWN).alias("family"),
-                    "probability", "resemblance", "notice"))
+    sure = taken & (F.col("resemblance") >= LEAST_RESEMBLANCE)
+    # a line of a wrapped notice says too little to be an unknown one by itself
+    notices = judged.withColumn("resemblance", alike).where(
+        sure | F.col("_words").rlike(NOTICE) | F.col("whole") & (taken | F.col("_words").rlike(WHOLE_NOTICE))).withColumn(
+        "family", F.when(sure, F.col("_family")).otherwise(UNKNOWN))
+    alone = F.collect_set(F.when(~F.col("whole"), F.col("family"))).over(Window.partitionBy("doc_id", "_start", "_hash"))
+    shown = F.array_contains("_alone", F.col("family")) | (F.col("family") == UNKNOWN) & (F.size("_alone") > 0)
+    return notices.withColumn("_alone", alone).where(~F.col("whole") | ~shown).select(
+        "doc_id", "paragraph", "family", "probability", "resemblance", "notice")
 
 
 def stored_license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

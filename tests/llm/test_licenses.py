@@ -36,3 +36,25 @@ def test_odd_rows(spark):
     df = spark.createDataFrame([(i, t, "", "") for i, t in rows], SCHEMA)
     assert sorted((r.doc_id or 0, r.paragraph) for r in license_notices(df).collect()) == [(0, 0), (4, 0), (4, 0), (5, 1)]
     assert license_notices(df.limit(0)).count() == 0
+
+
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+
+def test_wrapped_notices(spark):
+    boost = "Distributed under the Boost Software License, Version 1.0."
+    texts = [MIT, GPL, MPL, boost]
+    assert _found(spark, [(i, f"A title\n \n{text}\n\nSome prose of the day.") for i, text in enumerate(texts)]) == [
+        (0, 2, "mit"), (1, 2, "gpl"), (2, 2, "unknown"), (3, 2, "unknown")]
