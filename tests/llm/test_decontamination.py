@@ -21,8 +21,10 @@ def test_copies_and_changed_parameters(spark):
     changed = APPLES.replace("Anna", "Zoë").replace("5", "12").replace("kg", "pounds")
     mixed_up = APPLES.replace("Anna", "Zoë", 1)  # one name has become two
     docs = [(1, FILLER + APPLES + " " + FILLER), (2, FILLER + changed), (3, FILLER + mixed_up), (4, FILLER * 20),
-            (5, TRAIN.upper()), (6, TRAIN.replace(" ", "\n ") + "\n" + APPLES), (7, "a train leaves the town at noon")]
-    assert _found(spark, docs) == {(1, 1): (1.0, 0), (2, 1): (1.0, 3), (6, 1): (1.0, 0), (6, 2): (1.0, 0)}
+            (5, TRAIN.upper()), (6, TRAIN.replace(" ", "\n ") + "\n" + APPLES), (7, "a train leaves the town at noon"),
+            (8, APPLES.lower()), (9, FILLER + APPLES.upper())]
+    assert _found(spark, docs) == {(1, 1): (1.0, 0), (2, 1): (1.0, 3), (5, 2): (1.0, 0), (6, 1): (1.0, 0), (6, 2): (1.0, 0),
+                                  (8, 1): (1.0, 0), (9, 1): (1.0, 0)}
 
 
 def test_half_of_a_question_is_enough(spark):
