@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 _RANDOM = np.random.Generator(np.random.PCG64(7))
@@ -41,3 +43,10 @@ def word_hashes(text: bytes, stems: tuple[int, ...] = ()) -> np.ndarray:
     for n in stems:
         columns.append((sums[np.minimum(starts + n, ends)] - sums[starts]) * down[starts] + np.uint64(n))
     return mixed(np.stack(columns, axis=1))
+
+
+def run_hashes(raw: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function giving the hashes of many runs ``raw[start:end]`` of bytes at once."""
+    up, down = _powers(len(raw) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[raw] * up[:len(raw)])])
+    return lambda starts, ends: mixed((sums[ends] - sums[starts]) * down[starts])
