@@ -34,8 +34,6 @@ ANCHORS = (64, 168, LENGTH)
 PIECES = 2_000
 #: Bytes hashed at a time, and bytes of a block whose suffixes are sorted.
 CHUNK, BLOCK = 1 << 20, 1 << 19
-#: Bytes that the first sort of suffixes looks at; each further one doubles them.
-FIRST_SORT = 7
 
 _PLACE = ("doc", "text_id", "start", "n")
 _PLACES = "doc bigint, text_id bigint, start bigint, n bigint, key bigint, piece bigint"
@@ -130,19 +128,27 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["key", "piece", "copies", "bytes"])
 
 
-def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
-    """The places of a text, read as a ring, in the order of at least LENGTH + 1 bytes from there."""
-    rank, seen = np.zeros(len(symbols), np.int64), FIRST_SORT
-    for k in range(FIRST_SORT):
-        rank = rank << 9 | np.roll(symbols, -k)
-    while True:
-        order = np.argsort(rank)
-        if seen > LENGTH:
-            return order
-        ranked = rank[order]
-        rank = np.empty_like(rank)
-        rank[order] = np.cumsum(np.concatenate([[0], ranked[1:] != ranked[:-1]]))
-        rank, seen = rank << 32 | np.roll(rank, -seen), seen * 2
+def _sorted_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The places of a text, read as a ring, in the order of more than LENGTH symbols from there.
+
+    Each sort packs several symbols, later ranks, into one word with the place.  Also
+    returns where the first sort told neighbours apart, and how many symbols it looked at.
+    """
+    codes = np.cumsum(np.bincount(symbols) > 0) - 1
+    rank, bits, seen, grams = codes[symbols], int(codes[-1]).bit_length(), 1, None
+    width, places = len(symbols).bit_length(), np.arange(len(symbols))
+    while seen <= LENGTH:
+        times, packed = (63 - width) // max(bits, 1), rank
+        for k in range(1, times):
+            packed = packed << bits | np.roll(rank, -k * seen)
+        packed = np.sort(packed << width | places)
+        order, packed = packed & (1 << width) - 1, packed >> width
+        rank = np.empty_like(order)
+        rank[order] = np.cumsum(np.concatenate([[False], packed[1:] != packed[:-1]]))
+        seen, bits = seen * times, width
+        grams = (rank, seen) if grams is None else grams
+    begins = grams[0][order]
+    return order, begins[1:] != begins[:-1], grams[1]
 
 
 def repeated_starts(pieces: list[bytes], copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,29 +161,27 @@ def repeated_starts(pieces: list[bytes], copies: np.ndarray) -> tuple[np.ndarray
     starts = np.cumsum(sizes) - sizes
     symbols = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8).astype(np.int64) + 1
     symbols[starts + sizes - 1] = 0
-    suffixes = _sorted_suffixes(symbols)
-    first, transform = symbols[suffixes], symbols[suffixes - 1]
+    suffixes, differ, known = _sorted_suffixes(symbols)
     back = np.empty(len(symbols), np.int64)  # the rank of the suffix that is one byte longer
-    back[np.argsort(transform.astype(np.uint16), kind="stable")] = np.arange(len(symbols))
+    back[np.argsort(symbols[suffixes - 1].astype(np.uint16), kind="stable")] = np.arange(len(symbols))
 
-    told = np.zeros(len(symbols) + 1, bool)  # whether a suffix is known to differ from the one before
-    told[[0, -1]] = True
-    told[1:-1] = first[1:] != first[:-1]
+    told = np.concatenate([[True], differ, [True]])  # whether a suffix is known to differ from the one before
     ranks, interval = np.arange(len(symbols)), np.cumsum(told[:-1])
-    for _ in range(1, LENGTH):
+    for _ in range(known, LENGTH):
         longer = np.sort(back[ranks] << 32 | interval)
         ranks, interval = longer >> 32, longer & 0xFFFFFFFF
-        new = np.concatenate([[True], (interval[1:] != interval[:-1]) | (first[ranks[1:]] != first[ranks[:-1]])])
-        ends = ranks[np.concatenate([new[1:], [True]])] + 1
-        interval, fresh = np.cumsum(new) - 1, ~told[ends]
+        last = np.append((interval[1:] != interval[:-1]) | told[ranks[1:]], True)
+        ends = ranks[last] + 1
+        fresh = ~told[ends]
         told[ends] = True
-        ranks, interval = ranks[fresh[interval]], interval[fresh[interval]]
+        interval = np.cumsum(last) - last
+        inside = fresh[interval]
+        ranks, interval = ranks[inside], interval[inside]
         if not len(ranks):
             break
     alike = np.cumsum(told[:-1]) - 1
-    known = np.repeat(copies, sizes)[suffixes]
     repeated = np.empty(len(symbols), bool)
-    repeated[suffixes] = np.bincount(alike, known)[alike] > 1
+    repeated[suffixes] = np.bincount(alike, np.repeat(copies, sizes)[suffixes])[alike] > 1
     return repeated, starts
 
 
