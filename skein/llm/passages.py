@@ -17,6 +17,7 @@ are not told apart by then have that much in common.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,9 @@ LENGTH = 200
 #: Bytes of an anchor, and of the longer ones where an anchor is too common.
 ANCHORS = (64, 168, LENGTH)
 #: Most different pieces around an anchor that are compared in one block.
-PIECES = 2_000
+PIECES = 256
 #: Bytes hashed at a time, and bytes of a block whose suffixes are sorted.
-CHUNK, BLOCK = 1 << 20, 1 << 19
+CHUNK, BLOCK = 1 << 20, 1 << 18
 
 _PLACE = ("doc", "text_id", "start", "n")
 _PLACES = "doc bigint, text_id bigint, start bigint, n bigint, key bigint, piece bigint"
@@ -186,7 +187,7 @@ def repeated_starts(pieces: list[bytes], copies: np.ndarray) -> tuple[np.ndarray
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of places in each piece from which LENGTH bytes occur twice; rows come sorted by key."""
+    """Runs of places in each piece from which LENGTH bytes occur twice; rows come sorted by key and piece."""
     def found(rows: list[tuple]) -> pa.RecordBatch:
         key, piece, copies, texts = zip(*rows, strict=True)
         repeated, starts = repeated_starts(texts, np.array(copies))
@@ -201,6 +202,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:
         for row in zip(*(batch.column(c).to_pylist() for c in ("key", "piece", "copies", "bytes")), strict=True):
+            if rows and row[:2] == rows[-1][:2]:  # cut from equal rows; its copies are counted already
+                continue
             if size >= BLOCK and row[0] != rows[-1][0]:
                 yield found(rows)
                 rows, size = [], 0
@@ -216,10 +219,14 @@ def _with_texts(texts: DataFrame, places: DataFrame, *columns: str) -> DataFrame
     return texts.join(held, ["doc", "text_id"])
 
 
+def _either(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``doc, text_id, spans``: the parts of each text that occur twice, not yet merged."""
     places = written(texts.mapInArrow(_all_places, _PLACES), "anchors")
-    compared = []
+    settled = []
     for longer in (*ANCHORS[1:], None):
         twice = places.groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1").select("key")
         places = written(places.join(twice, "key", "left_semi"), "repeated-anchors")
@@ -227,24 +234,20 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         pieces = written(places.groupBy("key", "piece").agg(F.count("*").alias("copies"), *first), "pieces")
         crowded = written(pieces.groupBy("key").count().where(F.col("count") > PIECES).select("key"), "crowded-anchors")
         if longer is None or crowded.isEmpty():
-            compared.append((places, pieces))
+            settled.append((places, pieces))
             break
-        compared.append((places.join(crowded, "key", "left_anti"), pieces.join(crowded, "key", "left_anti")))
+        settled.append((places.join(crowded, "key", "left_anti"), pieces.join(crowded, "key", "left_anti")))
         apart = _with_texts(texts, places.join(crowded, "key", "left_semi"))
         places = written(apart.mapInArrow(_longer(longer), _PLACES), "longer-anchors")
-    spans = []
-    for places, pieces in compared:
-        cut = _with_texts(texts, pieces, "key", "piece", "copies").mapInArrow(
-            _cut, "key bigint, piece bigint, copies bigint, bytes binary")
-        runs = written(cut.repartition("key").sortWithinPartitions("key").mapInArrow(
-            _repeats, "key bigint, piece bigint, first bigint, stop bigint"), "repeats")
-        spans.append(places.join(runs, ["key", "piece"]).select(
-            "doc", "text_id", (F.col("start") + F.col("first")).alias("from"),
-            (F.col("start") + F.col("stop") + LENGTH - 1).alias("to")))
-    found = spans[0]
-    for more in spans[1:]:
-        found = found.unionByName(more)
-    return found.groupBy("doc", "text_id").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
+    places, pieces = (_either(list(tables)) for tables in zip(*settled, strict=True))
+    cut = _with_texts(texts, pieces, "key", "piece", "copies").mapInArrow(
+        _cut, "key bigint, piece bigint, copies bigint, bytes binary")
+    runs = written(cut.repartition("key").sortWithinPartitions("key", "piece").mapInArrow(
+        _repeats, "key bigint, piece bigint, first bigint, stop bigint"), "repeats")
+    spans = places.join(runs, ["key", "piece"]).select(
+        "doc", "text_id", (F.col("start") + F.col("first")).alias("from"),
+        (F.col("start") + F.col("stop") + LENGTH - 1).alias("to"))
+    return spans.groupBy("doc", "text_id").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
