@@ -30,14 +30,15 @@ from skein.llm.hashing import run_hashes
 #: Bytes of a string that must not occur twice.
 LENGTH = 200
 #: Bytes of an anchor, and of the longer ones where an anchor is too common.
-ANCHORS = (64, 168, LENGTH)
+ANCHORS = (64, 168, 192, LENGTH)
 #: Most different pieces around an anchor that are compared in one block.
-PIECES = 256
+PIECES = 4_000
 #: Bytes hashed at a time, and bytes of a block whose suffixes are sorted.
 CHUNK, BLOCK = 1 << 20, 1 << 18
 
 _PLACE = ("doc", "text_id", "start", "n")
 _PLACES = "doc bigint, text_id bigint, start bigint, n bigint, key bigint, piece bigint"
+_PIECES = "key bigint, piece bigint, copies bigint, bytes binary"
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -99,19 +100,19 @@ def _all_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=[*_PLACE, "key", "piece"])
 
 
-def _longer(anchor: int):
-    """Parts the given pieces of each text by anchors of this length."""
+def _parted(anchor: int):
+    """Parts pieces by anchors of this length."""
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, doc, text_id, pieces in zip(*(batch.column(c) for c in ("text", "doc", "text_id", "pieces")), strict=True):
-                raw, found = np.frombuffer(text.as_py().encode(), np.uint8), []
-                for p in pieces.as_py():
-                    size = p["n"] + LENGTH - 1
-                    found.append(anchored(raw[p["start"]:p["start"] + size], np.array([size]), anchor))
-                    found[-1][0] += p["start"]
-                rows = np.concatenate(found, axis=1)
-                ids = [np.full(rows.shape[1], i.as_py()) for i in (doc, text_id)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*ids, *rows)], names=[*_PLACE, "key", "piece"])
+            raw, ends = _joined(batch.column("bytes"))
+            start, n, key, piece = anchored(raw, ends, anchor)
+            of = np.searchsorted(ends, start, "right")
+            shift = start - np.concatenate([[0], ends])[of]
+            old = [batch.column(c).to_numpy()[of] for c in ("copies", "key", "piece")]
+            parts = [raw[a:b].tobytes() for a, b in zip(start, start + n + LENGTH - 1, strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, (key, piece, old[0])), pa.array(parts, pa.binary()), *map(pa.array, (*old[1:], shift))],
+                names=["key", "piece", "copies", "bytes", "old_key", "old_piece", "shift"])
 
     return part
 
@@ -213,41 +214,42 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield found(rows)
 
 
-def _with_texts(texts: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
-    """The texts that ``places`` lie in, each with its ``pieces``."""
-    held = places.groupBy("doc", "text_id").agg(F.collect_list(F.struct("start", "n", *columns)).alias("pieces"))
-    return texts.join(held, ["doc", "text_id"])
-
-
-def _either(tables: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
+def _repeated_runs(pieces: DataFrame) -> DataFrame:
+    """``key, piece, first, stop``: runs of places in pieces from which LENGTH bytes occur twice."""
+    settled, parted = [], []
+    for longer in ANCHORS[1:]:
+        crowded = written(pieces.groupBy("key").count().where(F.col("count") > PIECES).select("key"), "crowded-anchors")
+        settled.append(pieces.join(crowded, "key", "left_anti"))
+        if crowded.isEmpty():
+            break
+        parts = written(pieces.join(crowded, "key", "left_semi").mapInArrow(
+            _parted(longer), f"{_PIECES}, old_key bigint, old_piece bigint, shift bigint"), "parts")
+        parted.append(parts.select("key", "piece", "old_key", "old_piece", "shift"))
+        pieces = written(parts.groupBy("key", "piece").agg(F.sum("copies").alias("copies"), F.first("bytes").alias("bytes")),
+                         "longer-anchors")
+    else:
+        settled.append(pieces)
+    runs = written(reduce(DataFrame.unionByName, settled).repartition("key").sortWithinPartitions("key", "piece")
+                   .mapInArrow(_repeats, "key bigint, piece bigint, first bigint, stop bigint"), "repeats")
+    for parts in reversed(parted):
+        runs = runs.unionByName(runs.join(parts, ["key", "piece"]).select(
+            F.col("old_key").alias("key"), F.col("old_piece").alias("piece"),
+            *[(F.col(c) + F.col("shift")).alias(c) for c in ("first", "stop")]))
+    return runs
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``doc, text_id, spans``: the parts of each text that occur twice, not yet merged."""
     places = written(texts.mapInArrow(_all_places, _PLACES), "anchors")
-    settled = []
-    for longer in (*ANCHORS[1:], None):
-        twice = places.groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1").select("key")
-        places = written(places.join(twice, "key", "left_semi"), "repeated-anchors")
-        first = [F.first(c).alias(c) for c in _PLACE]
-        pieces = written(places.groupBy("key", "piece").agg(F.count("*").alias("copies"), *first), "pieces")
-        crowded = written(pieces.groupBy("key").count().where(F.col("count") > PIECES).select("key"), "crowded-anchors")
-        if longer is None or crowded.isEmpty():
-            settled.append((places, pieces))
-            break
-        settled.append((places.join(crowded, "key", "left_anti"), pieces.join(crowded, "key", "left_anti")))
-        apart = _with_texts(texts, places.join(crowded, "key", "left_semi"))
-        places = written(apart.mapInArrow(_longer(longer), _PLACES), "longer-anchors")
-    places, pieces = (_either(list(tables)) for tables in zip(*settled, strict=True))
-    cut = _with_texts(texts, pieces, "key", "piece", "copies").mapInArrow(
-        _cut, "key bigint, piece bigint, copies bigint, bytes binary")
-    runs = written(cut.repartition("key").sortWithinPartitions("key", "piece").mapInArrow(
-        _repeats, "key bigint, piece bigint, first bigint, stop bigint"), "repeats")
-    spans = places.join(runs, ["key", "piece"]).select(
-        "doc", "text_id", (F.col("start") + F.col("first")).alias("from"),
-        (F.col("start") + F.col("stop") + LENGTH - 1).alias("to"))
-    return spans.groupBy("doc", "text_id").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
+    twice = places.groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1").select("key")
+    places = written(places.join(twice, "key", "left_semi"), "repeated-anchors")
+    first = [F.first(c).alias(c) for c in _PLACE]
+    pieces = (places.groupBy("key", "piece").agg(F.count("*").alias("copies"), *first).groupBy("doc", "text_id")
+              .agg(F.collect_list(F.struct("start", "n", "key", "piece", "copies")).alias("pieces")))
+    runs = _repeated_runs(written(texts.join(pieces, ["doc", "text_id"]).mapInArrow(_cut, _PIECES), "pieces"))
+    return places.join(runs, ["key", "piece"]).groupBy("doc", "text_id").agg(F.collect_list(F.struct(
+        (F.col("start") + F.col("first")).alias("from"),
+        (F.col("start") + F.col("stop") + LENGTH - 1).alias("to"))).alias("spans"))
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
