@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,7 @@ from skein.operators.scan import Agg, bucket_plan, running
 _ALERT_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("armed_at_us", T.LongType()),
+    T.StructField("armed_by", T.LongType()),
 ])
 
 
@@ -48,40 +49,40 @@ def _fold_runs(interval_us: int):
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cur = None          # (key, run) of the run being folded
         due = None          # pending timer due time, or None
+        by = None           # place of the reading that armed it
         end = None          # clock of the fall that ends the run, or None
         for pdf in batches:
             keys = pdf["key"].tolist()
             runs = pdf["run"].to_numpy()
             clocks = pdf["clock"].to_numpy()
             temps = pdf["temp"].to_numpy()
+            places = pdf["place"].to_numpy()
+            arms = pdf["arms"].to_numpy()
             prevs = pdf["prev"].to_numpy(dtype="float64", na_value=np.nan)
             ends = pdf["run_end"].to_numpy(dtype="float64", na_value=np.nan)
-            out_keys: list[str] = []
-            out_armed: list[int] = []
+            fired: list[tuple] = []
             for i in range(len(keys)):
                 ident = (keys[i], runs[i])
                 if ident != cur:
                     if cur is not None and due is not None and (end is None or end >= due):
-                        out_keys.append(cur[0])
-                        out_armed.append(due - interval_us)
+                        fired.append((cur[0], due - interval_us, by))
                     cur, due = ident, None
                     end = None if np.isnan(ends[i]) else int(ends[i])
                 t = int(clocks[i])
                 if due is not None and due <= t:
-                    out_keys.append(keys[i])
-                    out_armed.append(due - interval_us)
+                    fired.append((keys[i], due - interval_us, by))
                     due = None
                 p = prevs[i]
                 if np.isnan(p):
-                    due = t + interval_us
+                    due, by = t + interval_us if arms[i] else None, int(places[i])
                 elif temps[i] > p and due is None:
-                    due = t + interval_us
+                    due, by = t + interval_us, int(places[i])
                 elif temps[i] < p:
                     due = None
-            if out_keys:
-                yield pd.DataFrame({"key": out_keys, "armed_at_us": out_armed})
+            if fired:
+                yield pd.DataFrame(fired, columns=_ALERT_SCHEMA.names)
         if cur is not None and due is not None and (end is None or end >= due):
-            yield pd.DataFrame({"key": [cur[0]], "armed_at_us": [due - interval_us]})
+            yield pd.DataFrame([(cur[0], due - interval_us, by)], columns=_ALERT_SCHEMA.names)
 
     return fold
 
@@ -96,11 +97,26 @@ def no_drop_alerts(df: DataFrame, key: str = "id", order: str | list[str] = "seq
     ``value`` are skipped.
     """
     interval_us = interval_seconds * 1_000_000
+    fired = no_drop_firings(df, F.unix_micros(clock), key, order, value, interval_us, partitions, **scan_opts)
+    return fired.select(key, F.timestamp_micros("armed_at_us").alias("armed_at"),
+                        F.timestamp_micros(F.col("armed_at_us") + F.lit(interval_us)).alias("fired_at"))
+
+
+def no_drop_firings(df: DataFrame, clock: Column, key: str = "id", order: str | list[str] = "seq", value: str = "temp",
+                    interval_us: int = 10_000_000, partitions: int | None = None, arms: Column | None = None,
+                    **scan_opts) -> DataFrame:
+    """Alerts as ``key``, armed_at_us and armed_by: the clock of the arming reading and its
+    last ``order`` column, an integer.
+
+    ``clock`` is in microseconds.  Where ``arms`` is false, a key's first row arms no timer:
+    it only tells the temperature that the following rows are compared with.
+    """
     order = [order] if isinstance(order, str) else list(order)
     ords = [f"__o{i}" for i in range(len(order))]
     rows = df.where(F.col(value).isNotNull()).select(
         F.col(key).alias("key"), *[F.col(o).alias(a) for o, a in zip(order, ords)],
-        F.unix_micros(clock).alias("clock"), F.col(value).cast("double").alias("temp"))
+        clock.alias("clock"), F.col(value).cast("double").alias("temp"), F.col(order[-1]).cast("bigint").alias("place"),
+        (F.lit(True) if arms is None else arms).alias("arms"))
     prev = F.when(F.col("temp").isNotNull(), F.struct(*ords, "temp"))
     per_bucket = scan_opts.get("rows_per_bucket") or scan_module.ROWS_PER_BUCKET
     plan = scan_opts.pop("plan", None) or bucket_plan(rows, ords[0], per_bucket, scan_opts.get("min_buckets") or 1)
@@ -113,12 +129,10 @@ def no_drop_alerts(df: DataFrame, key: str = "id", order: str | list[str] = "seq
     starts = with_run.groupBy("key", "run").agg(F.min(F.struct(*ords, "clock")).alias("first"))
     ends = starts.select("key", (F.col("run") - 1).alias("run"), F.col("first.clock").alias("run_end"))
     shipped = with_run.join(ends, ["key", "run"], "left").select("key", "run", *ords, "clock", "temp", "prev",
-                                                                  "run_end")
+                                                                  "run_end", "place", "arms")
     n = partitions or df.sparkSession.sparkContext.defaultParallelism * 2
     ordered = shipped.repartition(n, "key", "run").sortWithinPartitions("key", "run", *ords)
-    alerts = ordered.mapInPandas(_fold_runs(interval_us), _ALERT_SCHEMA)
-    return alerts.select(F.col("key").alias(key), F.timestamp_micros("armed_at_us").alias("armed_at"),
-                         F.timestamp_micros(F.col("armed_at_us") + F.lit(interval_us)).alias("fired_at"))
+    return ordered.mapInPandas(_fold_runs(interval_us), _ALERT_SCHEMA).withColumnRenamed("key", key)
 
 
 def delayed_followups(df: DataFrame, key: str = "id", order: str = "seq", clock: str = "pt",

@@ -61,3 +61,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared checkpoint folder for one job's tables."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
+def stored_versions(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The values of an integer partition column that a stored table has, in order; none if it is absent."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{column}="))

@@ -15,7 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from skein.session import stored_versions
 
 FIXED_WIDTH = ("tinyint", "smallint", "int", "bigint", "float", "double", "boolean", "date", "timestamp",
                "timestamp_ntz")
@@ -42,55 +44,73 @@ def upsert_image(existing: DataFrame, updates: DataFrame, keys: list[str]) -> Da
     return kept.unionByName(updates.select(*existing.columns))
 
 
+#: Batches that one run of a stream can have before its versions meet those of the next run.
+BATCHES_PER_RUN = 1 << 40
+
+
+def version_of(run: int, batch_id: int) -> int:
+    """A number for a run's batch that is greater for later batches and for later runs."""
+    return run * BATCHES_PER_RUN + batch_id
+
+
 class VersionedTable:
-    """A keyed table on shared storage, updated by upsert once per batch id.
+    """A keyed table on shared storage, updated by upsert once per run and batch.
+
+    Each batch writes only its own rows, one per key, into a partition named for its
+    run and batch id (a retried batch overwrites that partition); the table's contents
+    are, per key, the row of the greatest version.  A stream that starts on a new
+    checkpoint counts its batches from 0 again: give it the next ``run`` number
+    (``skein.streaming.batches.run_number``), so that it adds to the table.
 
-    Each batch writes only its own rows, one per key, into the partition
-    ``batch_id=<id>`` (a retried batch overwrites that partition); the table's
-    contents are, per key, the row of the greatest batch id.  So an update costs
-    the size of the batch, not of the table, and reading is one aggregation by
-    key with map-side partial results.
+    After every ``fold_every`` batches the whole contents are folded into one
+    snapshot, and later reads take the latest snapshot and the updates since.  A
+    snapshot counts only once a later update exists: by then its batch has ended.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema, order: list[str] | None = None):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema, order: list[str] | None = None,
+                 run: int = 0, fold_every: int = 50):
         """``order`` names stored columns that decide which row of a key is the
-        newest (before the batch id), for inputs whose later batches can carry
+        newest (before the version), for inputs whose later batches can carry
         older records; without it the newest batch wins."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
         self.order = order or []
+        self.run = run
+        self.fold_every = fold_every
         self.schema = schema if not isinstance(schema, str) else spark.createDataFrame([], schema).schema
         self.values = [f for f in self.schema.fieldNames() if f not in keys]
 
-    def _write(self, df: DataFrame, batch_id: int) -> None:
-        (df.select(*self.schema.fieldNames()).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    def _write(self, df: DataFrame, part: str, version: int) -> None:
+        (df.select(*self.schema.fieldNames()).withColumn("version", F.lit(version).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path))
+         .partitionBy("version").parquet(f"{self.path}/{part}"))
 
-    def _deltas(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception as exc:  # nothing written yet
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
+    def _stored(self, part: str) -> DataFrame:
+        stored = T.StructType([*self.schema.fields, T.StructField("version", T.LongType())])
+        return self.spark.read.schema(stored).parquet(f"{self.path}/{part}")
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as of all batches (or of those older than ``before``)."""
-        deltas = self._deltas()
-        if deltas is None:
+        """The table as of all batches (or of those before batch ``before`` of this run)."""
+        limit = None if before is None else version_of(self.run, before)
+        updates = [v for v in stored_versions(self.spark, f"{self.path}/updates", "version") if limit is None or v < limit]
+        if not updates:
             return self.spark.createDataFrame([], self.schema)
-        if before is not None:
-            deltas = deltas.where(F.col("batch_id") < before)
-        newest = F.struct(*self.order, "batch_id") if self.order else "batch_id"
-        latest = latest_per_key(deltas, self.keys, newest, self.values)
+        newest = max(updates) if limit is None else limit
+        folds = [v for v in stored_versions(self.spark, f"{self.path}/folded", "version") if v < newest]
+        since = max(folds, default=-2)
+        rows = self._stored("updates").where((F.col("version") > since) & (F.col("version") <= max(updates)))
+        if folds:
+            rows = rows.unionByName(self._stored("folded").where(F.col("version") == since))
+        latest = latest_per_key(rows, self.keys, F.struct(*self.order, "version") if self.order else "version", self.values)
         return latest.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
     def seed(self, df: DataFrame) -> None:
-        """Write the initial contents as batch -1."""
-        self._write(df, -1)
+        """Write the initial contents, older than every batch."""
+        self._write(df, "updates", -1)
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         """Apply one batch of updates (at most one row per key) as batch ``batch_id``."""
-        self._write(updates, batch_id)
+        self._write(updates, "updates", version_of(self.run, batch_id))
+        if (batch_id + 1) % self.fold_every == 0:
+            self._write(self.read(before=batch_id + 1), "folded", version_of(self.run, batch_id))

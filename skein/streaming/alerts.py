@@ -13,11 +13,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from skein.streaming.waiting import OrderedAlerts
 from skein.streaming.wordcount import STATE_STORE
 
 ALERTS = T.StructType([
@@ -104,26 +105,14 @@ def no_drop_alert_stream(readings: DataFrame, interval_seconds: int = 10) -> Dat
                          F.timestamp_micros(F.col("armed_at_us") + F.lit(interval)).alias("fired_at"))
 
 
-def alert_log_stream(records: DataFrame, interval_seconds: int = 10) -> DataFrame:
-    """Streaming alerts from parsed sensor-csv records (kafka_partition,
-    msg_offset, msg_ts, id, temp), each sensor's records in (msg_ts, partition,
-    offset) order with msg_ts as the clock."""
-    records.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    order = ("t", "kafka_partition", "msg_offset")
-    timed = records.select("kafka_partition", "msg_offset", "id", "temp", "msg_ts",
-                           F.unix_micros("msg_ts").alias("t")).withWatermark("msg_ts", "0 seconds")
-    alerts = timed.groupBy("id").transformWithStateInPandas(
-        statefulProcessor=NoDropProcessor(interval_seconds, order), outputStructType=ALERTS, outputMode="Append",
-        timeMode="EventTime")
-    interval = interval_seconds * 1_000_000
-    return alerts.select("id", F.timestamp_micros("armed_at_us").alias("armed_at"),
-                         F.timestamp_micros(F.col("armed_at_us") + F.lit(interval)).alias("fired_at"))
+def alert_log_writer(spark: SparkSession, root: str, delay_seconds: int, run: int = 0) -> OrderedAlerts:
+    """foreachBatch body for ``logged_readings``: alerts in record order, also where some
+    partitions of the log lag up to ``delay_seconds`` behind the others."""
+    return OrderedAlerts(spark, root, delay_seconds, run=run, by_row=False)
 
 
-def append_log(path: str):
-    """foreachBatch body appending a batch's rows to a log table exactly once: the
-    rows are stored under their batch id, so a retried batch rewrites its own."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-    return write
+def logged_readings(records: DataFrame) -> DataFrame:
+    """Parsed sensor-csv records (kafka_partition, msg_offset, msg_ts, id, temp) as readings
+    whose clock is msg_ts and whose ``seq`` orders them by partition and offset."""
+    place = F.shiftleft(F.col("kafka_partition").cast("bigint"), 48) + F.col("msg_offset")
+    return records.select(place.alias("seq"), "id", F.unix_micros("msg_ts").alias("t"), "temp")

@@ -5,10 +5,10 @@ import os
 
 import pytest
 
-from skein.plans import alerts, delivery, event_windows, quality, rolling, routing, tables, words
+from skein.plans import alerts, delivery, event_windows, quality, rolling, routing, streams, tables, words
 from tests.oracle import assert_same_rows
 
-MODULES = [alerts, delivery, event_windows, quality, rolling, routing, tables, words]
+MODULES = [alerts, delivery, event_windows, quality, rolling, routing, streams, tables, words]
 
 
 def _cases():

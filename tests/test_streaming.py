@@ -289,32 +289,94 @@ def test_monitor_stream_tables(spark, tmp_path):
     assert want and got == want
 
 
-def test_alert_log_stream_matches_batch(spark, small_dir, tmp_path):
+def test_alert_log_with_a_lagging_partition(spark, small_dir, tmp_path):
     from skein.plans.alerts import alert_log
     from skein.sources.messages import parse_sensor_csv
-    from skein.sources.tables import MESSAGES
-    from skein.streaming.alerts import alert_log_stream, append_log
-    msgs = (spark.read.parquet(f"{small_dir}/messages.parquet").where("topic = 'sensor-csv'")
-            .orderBy("msg_ts", "kafka_partition", "msg_offset").collect())
-    src = str(tmp_path / "m")
-    step = len(msgs) // 3 + 1
-    for lo in range(0, len(msgs), step):
-        spark.createDataFrame(msgs[lo:lo + step], MESSAGES).coalesce(1).write.mode("append").parquet(src)
-    # a made-up record far in the future moves the clock past every pending timer
-    end = [("sensor-csv", 99, 0, "__end__", "__end__,0,0.0", dt.datetime(2030, 1, 1))]
-    spark.createDataFrame(end, MESSAGES).coalesce(1).write.mode("append").parquet(src)
-    stream = spark.readStream.schema(MESSAGES).option("maxFilesPerTrigger", 1).parquet(src)
-    parsed = parse_sensor_csv(stream, keep=("kafka_partition", "msg_offset", "msg_ts")).where(~F.col("is_bad"))
-    log = str(tmp_path / "log")
-    q = (alert_log_stream(parsed).writeStream.foreachBatch(append_log(log))
-         .option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start())
-    q.awaitTermination(300)
-    q.stop()
-    got = sorted((r.id, r.armed_at) for r in spark.read.parquet(log).collect() if r.id != "__end__")
+    from skein.sources.tables import messages
+    from skein.streaming.alerts import alert_log_writer, logged_readings
+    parsed = parse_sensor_csv(messages(spark, small_dir).where("topic = 'sensor-csv'"),
+                              keep=("kafka_partition", "msg_offset", "msg_ts")).where(~F.col("is_bad"))
+    start, end = parsed.agg(F.min(F.unix_seconds("msg_ts")), F.max(F.unix_seconds("msg_ts"))).first()
+    slow = parsed.agg(F.max("kafka_partition")).first()[0]
+    lag = (end - start) // 4
+    # the last partition of the log arrives a quarter of the time late
+    arrival = F.unix_seconds("msg_ts") + F.when(F.col("kafka_partition") == slow, lag).otherwise(0)
+    writer = alert_log_writer(spark, str(tmp_path / "log"), delay_seconds=lag + 1 + (end - start) // 5)
+    cuts = [start + (end - start) * k // 5 for k in range(1, 7)]
+    for number, (low, high) in enumerate(zip([start - 1, *cuts], [*cuts, end + lag])):
+        batch = logged_readings(parsed.where((arrival > low) & (arrival <= high)))
+        writer(batch, number)
+        if number == 2:
+            writer(batch, number)  # a retried batch
+    found = writer.output(ended=True)
+    assert found.where("kind = 'late'").count() == 0
+    got = sorted((r.id, r.at) for r in found.select("id", F.timestamp_micros("t").alias("at")).collect())
     want = sorted((r.id, r.armed_at) for r in alert_log(spark, small_dir).collect())
     assert want and got == want
 
 
+def test_cut_does_not_change_running_results(spark, small_dir, tmp_path):
+    from skein.sources.tables import readings
+    from skein.streaming.carried import EXTREMES, CarriedWriter, count_windows, jumps
+    rows = readings(spark, small_dir).where("id in ('sensor_1', 'sensor_15')").cache()
+    seqs = sorted(r.seq for r in rows.select("seq").collect())
+    for name, job in (("extremes", EXTREMES), ("jumps", jumps(5.0)), ("windows", count_windows())):
+        results = []
+        for cuts in ([], [seqs[0], seqs[3], seqs[4], seqs[len(seqs) // 2]]):
+            writer = CarriedWriter(spark, str(tmp_path / f"{name}{len(cuts)}"), job)
+            for number, (low, high) in enumerate(zip([-1, *cuts], [*cuts, seqs[-1]])):
+                batch = rows.where((F.col("seq") > low) & (F.col("seq") <= high))
+                for _ in range(1 + number % 2):  # every other batch is retried
+                    writer(batch, number)
+            results.append(sorted(map(repr, writer.output.read().collect())))
+        assert results[0] and results[0] == results[1]
+
+
+def test_followups_fire_once(spark, tmp_path):
+    from skein.streaming.waiting import Followups
+
+    def at(second):
+        return dt.datetime(2025, 1, 1, 0, 0, second)
+
+    writer = Followups(spark, str(tmp_path))
+    # made-up readings: two pending timers of one sensor, a repeat after one has fired, and an empty batch
+    batches = [[(1, "a", at(0)), (2, "a", at(1)), (3, "b", at(1))], [(4, "a", at(2)), (5, "a", at(0))], [], [(6, "a", at(0))]]
+    for number, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, "seq bigint, id string, at timestamp")
+        writer(batch, number)
+        writer(batch, number)
+
+    def timers(ended):
+        return sorted((r.id, r.at) for r in writer.output(ended).where("kind = 'timer'").collect())
+
+    assert timers(False) == [("a", at(2))]
+    assert timers(True) == [("a", at(2)), ("a", at(3)), ("a", at(4)), ("b", at(3))]
+    assert writer.output().where("kind = 'row'").count() == 6
+
+
+def test_stored_words_and_tables_last_over_runs(spark, tmp_path):
+    from skein.streaming.batches import run_number
+    root = str(tmp_path)
+    runs = [run_number(spark, root, name) for name in ("first", "first", "second", "first")]
+    assert runs == [0, 0, 1, 0]
+    lines = [[(0, "a b"), (1, "c")], [(2, "b d")]]
+    for run in (0, 1):
+        for number, rows in enumerate(lines):
+            batch = spark.createDataFrame(rows, "seq bigint, line string")
+            first_seen_batch(spark, batch, number, f"{root}/seen", f"{root}/emitted", run)
+    emitted = spark.read.parquet(f"{root}/emitted").collect()
+    assert sorted((r.word, r.run) for r in emitted) == [("a", 0), ("b", 0), ("c", 0), ("d", 0)]
+    assert spark.read.parquet(f"{root}/seen").count() == 4
+
+    for run in (0, 1):
+        table = VersionedTable(spark, f"{root}/table", ["k"], "k string, v int", run=run, fold_every=2)
+        for number in range(5):
+            table.upsert(spark.createDataFrame([(f"{run}{number}", number), ("all", 10 * run + number)], "k string, v int"), number)
+    got = {r.k: r.v for r in table.read().collect()}
+    assert got == {"all": 14} | {f"{run}{number}": number for run in (0, 1) for number in range(5)}
+    assert {r.k for r in table.read(before=0).collect()} == {"all", *[f"0{n}" for n in range(5)]}
+
+
 def test_latest_temp_stream_with_late_records(spark, small_dir, tmp_path):
     from skein.functions.numbers import double_text
     from skein.plans.delivery import latest_temp_upsert
