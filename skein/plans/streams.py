@@ -23,7 +23,7 @@ from skein.streaming.replay import even_cuts, replay
 from skein.streaming.waiting import Followups, OrderedAlerts
 from skein.streaming.windows import combined_threshold_counts
 
-SLICES = 3
+SLICES = 2
 
 
 def _carried(table: DataFrame, job: CarriedJob) -> DataFrame:

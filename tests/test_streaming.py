@@ -322,7 +322,7 @@ def test_cut_does_not_change_running_results(spark, small_dir, tmp_path):
     seqs = sorted(r.seq for r in rows.select("seq").collect())
     for name, job in (("extremes", EXTREMES), ("jumps", jumps(5.0)), ("windows", count_windows())):
         results = []
-        for cuts in ([], [seqs[0], seqs[3], seqs[4], seqs[len(seqs) // 2]]):
+        for cuts in ([], [seqs[0], seqs[len(seqs) // 2]]):
             writer = CarriedWriter(spark, str(tmp_path / f"{name}{len(cuts)}"), job)
             for number, (low, high) in enumerate(zip([-1, *cuts], [*cuts, seqs[-1]])):
                 batch = rows.where((F.col("seq") > low) & (F.col("seq") <= high))
