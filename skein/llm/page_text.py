@@ -31,8 +31,8 @@ AROUND = {"nav", "footer", "aside", "form", "dialog", "menu"}
 AROUND_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert"}
 AROUND_NAMES = re.compile(
     r"(?:^|[\s_-])(?<!has[_-])(?<!with[_-])(?<!no[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|comments?|"
-    r"replies|respond|disqus|cookies?|consent|gdpr|notice|alert|newsletter|subscribe|signup|login|share|sharing|"
-    r"social|related|recommended|widget|popup|modal|overlay|pagination)(?:$|[\s_-])", re.IGNORECASE)
+    r"replies|respond|disqus|cookies?|consent|gdpr|notice|alert|newsletter|subscribe|signup|login|share(?!-price)|sharing|"
+    r"social|related|recommended|popup|modal|overlay|pagination)(?:$|[\s_-])", re.IGNORECASE)
 #: Those among them in which an article element is no main text: a comment, or a
 #: teaser of another page.  Around the others, it may wrap the whole page.
 APART, APART_ROLES = {"nav", "footer", "aside", "menu"}, {"navigation", "contentinfo", "complementary"}
@@ -69,12 +69,19 @@ LABELLED_BLOCKS = [
     (ARTICLE, 3, 0.0, 4, 0.0, 9, 0.1, 1),         # its end
     (ARTICLE, 1, 0.0, 3, 1.0, 5, 0.0, 1),         # article that opens with one word
     (ARTICLE, 12, 0.0, 6, 0.0, 1, 1.0, 1),        # last paragraph before further links
-    (ARTICLE, 5, 1.0, 6, 1.0, 4, 1.0, 0),         # list of further articles
-    (ARTICLE, 7, 1.0, 5, 1.0, 9, 0.1, 0),         # its end
+    (ARTICLE, 5, 1.0, 6, 1.0, 4, 1.0, 1),         # list of links within the article
+    (ARTICLE, 7, 1.0, 5, 1.0, 9, 0.1, 1),         # its end
+    (ARTICLE, 40, 0.0, 100, 0.0, 2, 0.0, 1),      # paragraph before a short one
+    (ARTICLE, 60, 0.0, 7, 0.0, 2, 0.0, 1),        # paragraph between short ones
+    (ARTICLE, 8, 0.0, 120, 0.0, 1, 0.0, 1),       # short paragraph before a word
+    (ARTICLE, 3, 0.0, 90, 0.0, 2, 0.0, 1),        # a few words behind a long paragraph
+    (ARTICLE, 10, 0.0, 60, 0.0, 0, 0.0, 1),       # short last paragraph
+    (ARTICLE, 2, 0.0, 60, 0.0, 0, 0.0, 1),        # last paragraph of two words
     (PLAIN, 1, 1.0, 1, 1.0, 2, 1.0, 0),           # menu built without a menu element
     (PLAIN, 3, 1.0, 1, 1.0, 40, 0.0, 0),          # its end
     (PLAIN, 6, 0.0, 3, 1.0, 2, 1.0, 0),           # label between links
     (PLAIN, 7, 0.0, 50, 0.0, 0, 0.0, 0),          # copyright line at the end
+    (PLAIN, 4, 0.0, 40, 0.0, 0, 0.0, 0),          # a shorter one
     (PLAIN, 14, 0.7, 60, 0.0, 5, 0.8, 0),         # link list behind the article
     (PLAIN, 7, 0.0, 3, 1.0, 60, 0.0, 1),          # heading
     (PLAIN, 4, 0.0, 55, 0.0, 70, 0.0, 1),         # short paragraph between long ones
@@ -191,7 +198,8 @@ def text_blocks(html: str) -> list[tuple[int, str, int]]:
     """``(kind of element, text, words in links)`` of each block, in page order."""
     parser = _Blocks()
     parser.feed(html)
-    parser.close()
+    if not parser.rawdata.startswith("<!--"):  # a comment that never ends hides the rest
+        parser.close()
     parser.end_block()
     return parser.blocks
 

@@ -65,3 +65,26 @@ def test_short_last_paragraph():
     long = "some words of a long paragraph that tells a story " * 6
     last = "And this is how the long story came to its end after so many years."
     assert page_text.main_text(f"<p>{long}</p><p>{last}</p>", TREE).endswith(last)
+
+
+def test_every_block_of_an_article_stays():
+    random.seed(8)
+    for _ in range(400):
+        lines = [" ".join(f"w{random.randrange(99)}" for _ in range(random.choice([1, 2, 3, 9, random.randint(1, 200)])))
+                 for _ in range(random.randint(1, 12))]
+        paragraphs = "".join(f"<p><a>{line}</a></p>" if random.random() < 0.3 else f"<p>{line}</p>" for line in lines)
+        page = f"<nav><a>Home</a></nav><article>{paragraphs}</article><footer>Site</footer>"
+        assert page_text.main_text(page, TREE).split("\n") == lines
+
+
+def test_misleading_markup():
+    text = "The price of a share has risen since the company told its plans."
+    assert page_text.main_text(f'<article><div class="share-price">{text}</div></article>', TREE) == text
+    assert page_text.main_text(f'<div class="widget"><p>{text}</p></div>', TREE) == text
+    assert page_text.main_text(f"<article><p>{text}</p></article><!-- <p>no end", TREE) == text
+
+
+def test_no_article_text_is_lost_from_stored_pages(spark, small_dir):
+    for row in spark.read.parquet(f"{small_dir}/pages.parquet").select("html").collect():
+        blocks = [text for kind, text, _ in page_text.text_blocks(row.html or "") if kind == page_text.ARTICLE]
+        assert page_text.main_text(row.html or "", TREE) == "\n".join(blocks)
