@@ -92,6 +92,9 @@ LABELLED_BLOCKS = [
     (PLAIN, 5, 0.0, 0, 0.0, 0, 0.0, 1),           # the only block, a short one
     (PLAIN, 20, 0.0, 60, 0.0, 0, 0.0, 1),         # short last paragraph
     (PLAIN, 20, 0.0, 7, 0.0, 0, 0.0, 1),          # short only paragraph behind a heading
+    (PLAIN, 12, 0.0, 90, 0.0, 0, 0.0, 1),         # shorter last paragraph
+    (PLAIN, 10, 0.0, 40, 0.0, 0, 0.0, 1),         # behind a shorter one
+    (PLAIN, 6, 0.0, 7, 0.0, 0, 0.0, 1),           # only paragraph of a few words
 ]
 
 
