@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.numbers import double_text
 from skein.sinks.documents import document_id, json_value
+from skein.sinks.jdbc import mysql_upserts
 from skein.sinks.upsert import latest_per_key, upsert_image
 from skein.sources.messages import parse_sensor_csv
 from skein.sources.tables import read_table, readings, topic
@@ -35,6 +36,14 @@ def latest_temp_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("id", double_text("temp").alias("temp"))
 
 
+def latest_temp_mysql_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same as upsert statements for MySQL, one per sensor.
+
+    They can run in any order and again, to load or repair the table ``sensor_id``.
+    """
+    return latest_temp_hash(spark, data_dir).select("id", mysql_upserts("sensor_id", "id", "temp").alias("statement"))
+
+
 def sensor_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count table keyed by sensor after the input is consumed."""
     return readings(spark, data_dir).groupBy("id").agg(F.count("id").alias("ct"))
@@ -104,6 +113,13 @@ LATEST_TEMP_HASH_SQL = """
 SELECT id, CAST(arg_max(temp, seq) AS VARCHAR) AS temp FROM readings WHERE temp IS NOT NULL GROUP BY id
 """
 
+LATEST_TEMP_MYSQL_SCRIPT_SQL = r"""
+WITH l AS (SELECT id, CAST(arg_max(temp, seq) AS VARCHAR) AS temp FROM readings WHERE temp IS NOT NULL GROUP BY id)
+SELECT id, format('INSERT INTO sensor_id(id,temp) VALUE({2}{0}{2},{2}{1}{2}) ON DUPLICATE KEY UPDATE temp={2}{1}{2};',
+                  replace(replace(id, '\', '\\'), chr(39), chr(39) || chr(39)), temp, chr(39)) AS statement
+FROM l
+"""
+
 SENSOR_COUNT_UPSERT_SQL = "SELECT id, count(id) AS ct FROM readings GROUP BY id"
 
 MAX_PER_SECOND_UPSERT_SQL = """

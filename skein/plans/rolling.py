@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skein.functions.numbers import exact_sum
 from skein.operators.changelog import retract_log
 from skein.operators.scan import Agg, running
+from skein.operators.table_aggregate import Extremes, aggregate_table
 from skein.operators.topn import top_n_per_key
 from skein.sources.messages import decode_json_readings
 from skein.sources.tables import readings, topic
@@ -95,6 +96,14 @@ def top2_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("id", "temp", "rank")
 
 
+def extreme_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's two hottest and two coldest readings, by an aggregate written in Python."""
+    r = readings(spark, data_dir).select("id", "temp", "seq", "ts").where("temp is not null and not isnan(temp)")
+    found = aggregate_table(r, "id", Extremes(2, ["temp", "seq", "ts"]),
+                            "kind string, rank int, temp double, seq bigint, ts bigint")
+    return found.select("id", "kind", "rank", "seq", "ts", "temp")
+
+
 def count_tumble_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of temperatures over each full group of 5 consecutive readings of a sensor."""
     r = readings(spark, data_dir).select("seq", "id", "temp")
@@ -228,3 +237,12 @@ WITH r AS (
   FROM readings WHERE temp IS NOT NULL)
 SELECT seq, id, prev_temp, temp, coalesce(abs(temp - prev_temp) > 30.0, false) AS jump FROM r
 """
+
+EXTREME_READINGS_SQL = """
+WITH r AS (SELECT * FROM readings WHERE temp IS NOT NULL AND NOT isnan(temp)),
+n AS (SELECT id, seq, ts, temp, row_number() OVER (PARTITION BY id ORDER BY temp DESC, seq)::INT AS high,
+             row_number() OVER (PARTITION BY id ORDER BY temp, seq)::INT AS low FROM r)
+SELECT id, 'high' AS kind, high AS rank, seq, ts, temp FROM n WHERE high <= 2
+UNION ALL
+SELECT id, 'low', low, seq, ts, temp FROM n WHERE low <= 2
+"""

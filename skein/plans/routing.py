@@ -22,6 +22,12 @@ def sensor_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.where(F.col("is_bad")).select("kafka_partition", "msg_offset", "value")
 
 
+def sensor_json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor-json records that do not decode, with their partition, offset and raw value."""
+    decoded = decode_json_readings(topic(spark, data_dir, "sensor-json"), keep=("kafka_partition", "msg_offset", "value"))
+    return decoded.where(F.col("is_bad")).select("kafka_partition", "msg_offset", "value")
+
+
 def good_csv_readings(spark: SparkSession, data_dir: str, keep=("kafka_partition", "msg_offset")) -> DataFrame:
     parsed = parse_sensor_csv(topic(spark, data_dir, "sensor-csv"), keep=keep)
     return parsed.where(~F.col("is_bad")).drop("is_bad")
@@ -166,6 +172,12 @@ SELECT kafka_partition, msg_offset, id, ts, temp FROM d
 WHERE ts IS NOT NULL AND (temp_text IS NULL OR (temp IS NOT NULL AND isfinite(temp)))
 """
 
+SENSOR_JSON_QUARANTINE_SQL = """
+WITH good AS (""" + DECODE_JSON_MESSAGES_SQL + """)
+SELECT kafka_partition, msg_offset, value
+FROM (SELECT * FROM messages WHERE topic = 'sensor-json') ANTI JOIN good USING (kafka_partition, msg_offset)
+"""
+
 UNIFIED_READING_FEED_SQL = r"""
 WITH first AS (
   SELECT topic, kafka_partition, key, value, min(msg_offset) AS msg_offset

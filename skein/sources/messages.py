@@ -85,40 +85,48 @@ def parse_sensor_csv(df: DataFrame, value: str = "value", keep: tuple[str, ...]
 NON_STRING_TEXT = r"(?s)^(-?[0-9].*|true|false|\{.*|\[.*)$"
 
 #: JSON readings are decoded with every field as text; numbers may be quoted.
-JSON_TEXT_SCHEMA = T.StructType([
+JSON_TEXT_SCHEMA = T.ArrayType(T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("ts", T.StringType()),
     T.StructField("temp", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
-])
+]))
+#: The id of an element set behind each value, to see that the value ended before it.
+JSON_END = "end of value 5f0e7c1a-93d4-4b0e-8f57-2f1f3a6c9d21"
+#: JSON as its standard has it: no single quotes, and no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_json_readings(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ("kafka_partition", "msg_offset")) -> DataFrame:
     """Decode JSON reading objects: ``keep`` columns, ``is_bad``, ``id``, ``ts``, ``temp``.
 
     Fields are read as text and cast afterwards, so ``"35.8"`` and ``35.8`` give
-    the same value.  A record is bad when it is not a JSON object, lacks id or
+    the same value.  A record is bad when it is not one valid JSON object, lacks id or
     ts, has an id that is not a JSON string, or holds non-numeric text in ts or
     temp; a null or missing temp is fine.
+
+    Spark's parser stops at the end of the first object.  So the value is parsed as the
+    first element of an array with a known second one: text behind the object then
+    makes the array invalid or longer.
     """
-    obj = F.from_json(F.col(value), JSON_TEXT_SCHEMA,
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    parsed = df.select(*keep, F.col(value).alias("__value"), F.col(value).isNull().alias("__null"), obj.alias("_o"))
+    listed = F.concat(F.lit("["), F.col(value), F.lit(f',{{"id":"{JSON_END}"}}]'))
+    objects = F.from_json(listed, JSON_TEXT_SCHEMA, STRICT_JSON)
+    parsed = evaluate_once(df.select(*keep, F.col(value).alias("__value"), objects.alias("__all")))
+    whole = ((F.size("__all") == 2) & (F.get("__all", 1)["id"] == JSON_END) & ~F.col("__value").contains(JSON_END)
+             & F.col("__value").rlike(r"^[ \t\r\n]*\{"))
+    parsed = parsed.select(*keep, "__value", F.when(whole, F.get("__all", 0)).alias("_o"))
     # the text schema reads a JSON number (or true, an object, ...) as text too;
     # only an id whose text could come from such a value is parsed again in the
     # variant form, which keeps the JSON type
     maybe_other = F.col("_o.id").rlike(NON_STRING_TEXT)
     id_type = F.when(maybe_other, F.schema_of_variant(
         F.try_variant_get(F.try_parse_json(F.col("__value")), "$.id", "variant"))).otherwise(F.lit("STRING"))
-    fields = parsed.select(*keep, "__null", F.col("_o").isNull().alias("__no_obj"), "_o.id", "_o.ts", "_o.temp",
-                           "_o._corrupt", id_type.alias("__id_type"))
-    typed = fields.select(*keep, "__null", "__no_obj", "id", "_corrupt", "__id_type",
+    fields = parsed.select(*keep, "_o.id", "_o.ts", "_o.temp", id_type.alias("__id_type"))
+    typed = fields.select(*keep, "id", "__id_type",
                           parse_integer(F.col("ts")).alias("__ts"), F.col("temp").isNull().alias("__no_temp"),
                           parse_decimal(F.col("temp")).alias("__temp"))
     flagged = typed.select(
         *keep, "id", "__ts", "__temp",
-        (~F.col("__null") & ~F.col("__no_obj") & F.col("_corrupt").isNull() & F.col("id").isNotNull()
-         & F.coalesce(F.col("__id_type") == "STRING", F.lit(False))
+        (F.col("id").isNotNull() & F.coalesce(F.col("__id_type") == "STRING", F.lit(False))
          & F.col("__ts").isNotNull() & (F.col("__no_temp") | F.col("__temp").isNotNull())).alias("__good"))
     good = F.col("__good")
     return evaluate_once(flagged.select(

@@ -64,3 +64,18 @@ def test_json_quoted_numbers(spark):
                     2: ("sensor_2", 5, None), 3: ("sensor_2", 5, None)}
     assert all(got[k].is_bad for k in range(4, len(values)))
     assert not any(isinstance(r.temp, float) and math.isnan(r.temp) for r in got.values())
+
+
+def test_json_is_taken_strictly(spark):
+    from skein.sources.messages import JSON_END, decode_json_readings
+    good = ['{"id":"a","ts":1,"temp":2.5}', ' {"temp":"2.5","ts":"-1","id":"a","x":{"y":[1]}}\n', '{"id":"a","ts":1,"temp":null}',
+            '{"id":"5","ts":1}']
+    # made-up records that lenient parsers take
+    bad = ["{'id':'a','ts':1}", '{"id":"a","ts":1} x', '{"id":"a","ts":1}{}', '{"id":"a","ts":1},{"id":"b","ts":1}',
+           '{"id":"a","ts":1', '{"id":"a","ts":1}]', '[{"id":"a","ts":1}]', '{"id":"a","ts":1,"x":NaN}', '{"id":"a","ts":1,"x":01}',
+           '{"id":"a","ts":1,}', '{id:"a","ts":1}', '{"id":5,"ts":1}', '{"id":"a","ts":1.5}', "", "null", None,
+           '{"id":"a","ts":1},{"id":"' + JSON_END + '"}]']
+    rows = [(0, n, value) for n, value in enumerate(good + bad)]
+    df = spark.createDataFrame(rows, "kafka_partition int, msg_offset bigint, value string")
+    got = {r.msg_offset: r.is_bad for r in decode_json_readings(df).collect()}
+    assert [got[n] for n in range(len(rows))] == [False] * len(good) + [True] * len(bad)

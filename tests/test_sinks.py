@@ -116,3 +116,40 @@ def test_exact_sum_and_its_fallback(spark):
     assert got["a"] == 0.3 and got["b"] == 1e30 and got["c"] is None and got["d"] == float("inf")
     plan = df.groupBy("k").agg(exact_sum("v")).select(F.lit(1))._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan
+
+
+def test_upsert_statements():
+    from skein.sinks.jdbc import upsert_statement
+    assert upsert_statement("jdbc:mysql://h/d", "t", "s", ["`a`"], ["`b c`"]) == (
+        "INSERT INTO t (`a`, `b c`) SELECT `a`, `b c` FROM s ON DUPLICATE KEY UPDATE `b c` = VALUES(`b c`)")
+    assert upsert_statement("jdbc:postgresql://h/d", "t", "s", ["a", "b"], ["c"]) == (
+        "INSERT INTO t (a, b, c) SELECT a, b, c FROM s ON CONFLICT (a, b) DO UPDATE SET c = excluded.c")
+    assert upsert_statement("jdbc:postgresql://h/d", "t", "s", ["a"], []).endswith("ON CONFLICT (a) DO NOTHING")
+    assert upsert_statement("jdbc:h2:mem:d", "t", "s", ["a"], ["c"]) == (
+        "MERGE INTO t t USING s s ON (t.a = s.a) WHEN MATCHED THEN UPDATE SET c = s.c "
+        "WHEN NOT MATCHED THEN INSERT (a, c) VALUES (s.a, s.c)")
+
+
+def test_column_names_are_quoted_for_their_database(spark):
+    from skein.sinks.jdbc import quoted
+    assert quoted(spark, "jdbc:mysql://h/d", ["a b", "c"]) == ["`a b`", "`c`"]
+    assert quoted(spark, "jdbc:postgresql://h/d", ["a b"]) == ['"a b"']
+
+
+def test_mysql_script_escapes_text(spark):
+    from skein.sinks.jdbc import mysql_upserts
+    # made-up ids with the characters that end or escape a literal
+    rows = [("it's", "1.0"), ("a\\", "2.0"), (" \u00e9\n", "3.0")]
+    got = [r[0] for r in spark.createDataFrame(rows, "id string, temp string").select(mysql_upserts("t", "id", "temp")).collect()]
+    assert got[0] == "INSERT INTO t(id,temp) VALUE('it''s','1.0') ON DUPLICATE KEY UPDATE temp='1.0';"
+    assert got[1] == "INSERT INTO t(id,temp) VALUE('a\\\\','2.0') ON DUPLICATE KEY UPDATE temp='2.0';"
+    assert "VALUE(' \u00e9\n','3.0')" in got[2]
+
+
+def test_csv_values_with_line_breaks(spark, tmp_path):
+    from skein.sinks.files import csv_table, write_csv
+    ids = ["a\nb", "a\r\nb", "\n", "a,\"\nb\"", "a\\", " a ", "", None, "a"]
+    rows = sorted([(value, float(n)) for n, value in enumerate(ids)], key=str)
+    write_csv(spark.createDataFrame(rows, "id string, temp double"), str(tmp_path / "t"))
+    got = csv_table(spark, str(tmp_path / "t"), "id string, temp double").collect()
+    assert sorted(map(tuple, got), key=str) == rows
