@@ -1,7 +1,7 @@
 """Formatting conversations for training, and reading the formatted text back.
 
 A message holds typed parts in order: text, or an attached image, sound or
-document.  One handler per kind turns a part into text; an attachment becomes a
+document.  They are visited in order and become one text; an attachment becomes a
 placeholder and is recorded with its reference and the number of tokens that the
 placeholder stands for.  Marks separate the turns.  Where a message itself
 contains one of the marks, an invisible word joiner is put behind the mark's first
@@ -57,12 +57,21 @@ def unescaped(text: str) -> str:
     return re.sub(f"([<\\[]{JOINER}*){JOINER}(?=(?:{_MARKS}))", r"\1", text)
 
 
-def _visited(part: Column) -> Column:
-    """What a part becomes in the formatted text; a part of unknown kind, nothing."""
-    shown = F.when(part["kind"] == "text", escaped(F.coalesce(part["text"], F.lit(""))))
-    for kind, placeholder in PLACEHOLDERS.items():
-        shown = shown.when(part["kind"] == kind, F.lit(placeholder))
-    return F.coalesce(shown, F.lit(""))
+def _flattened(parts: Column) -> Column:
+    """The parts as one text, with placeholders; a part of unknown kind is nothing.
+
+    Neighbouring texts are joined before they are escaped, so that no mark can be put
+    together from the end of one and the beginning of the next.
+    """
+    def visit(seen: Column, part: Column) -> Column:
+        placeholder = F.coalesce(*[F.when(part["kind"] == kind, F.lit(p)) for kind, p in PLACEHOLDERS.items()])
+        text = F.coalesce(F.when(part["kind"] == "text", part["text"]), F.lit(""))
+        return F.when(placeholder.isNull(), F.struct(seen["done"].alias("done"), F.concat(seen["text"], text).alias("text"))
+                      ).otherwise(F.struct(F.concat(seen["done"], escaped(seen["text"]), placeholder).alias("done"),
+                                           F.lit("").alias("text")))
+
+    return F.aggregate(parts, F.struct(F.lit("").alias("done"), F.lit("").alias("text")), visit,
+                       lambda seen: F.concat(seen["done"], escaped(seen["text"])))
 
 
 def _attached(part: Column) -> Column:
@@ -82,7 +91,7 @@ def format_turns(turns: DataFrame) -> DataFrame:
     Repeated rows are repeated turns.
     """
     parts = F.filter(F.coalesce("parts", F.array().cast(f"array<{PART}>")), lambda p: p.isNotNull())
-    body = F.array_join(F.transform(parts, _visited), "")
+    body = _flattened(parts)
     role = F.coalesce("role", F.lit(""))
     head = F.concat(F.lit(TURN), escaped(role), F.lit(BODY))
     learned = F.when(role == "assistant", F.length(body)).otherwise(0)
