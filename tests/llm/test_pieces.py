@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from skein.llm.pieces import PieceCoder, encode_documents, vocabulary_path
@@ -37,12 +38,25 @@ def test_a_word_is_segmented_anew_wherever_it_stands(spark, model):
     assert all(len({tuple(ids[i:i + 4]) for i in range(len(ids) - 3)}) > 10 for ids in got)
 
 
-def test_remembered_words_vary_like_single_ones(model):
-    coder, rng, n = PieceCoder(model, dropout=0.1), random.Random(2), 20_000
-    alone = [coder._segment(" the", {turn for turn in range(12) if rng.random() < 0.1})[1] for _ in range(n)]
-    whole = PieceCoder(model, dropout=0).encode("the")[0]
-    together = coder.encode(" ".join(["the"] * n), 7)
-    assert abs(together.count(whole) - alone.count((whole,))) < 0.02 * n
+def test_words_merged_together_as_one_by_one(model):
+    coder, rng = PieceCoder(model, dropout=0.2, seed=3), random.Random(2)
+    letters = "etaoin shrdlu,.é中𝄞²_\n"
+    texts = [*TEXTS, *("".join(rng.choices(letters, k=rng.randrange(400))) for _ in range(200)), "the words " * 9_000]
+    sizes, ids = coder.encode_all(texts, list(range(len(texts))))
+    alone = []
+    for doc_id, text in enumerate(texts):
+        parts = coder.parts.findall(" " + text) if text else []
+        keys, found = coder.keys(doc_id, len(parts)), []
+        for at, part in enumerate(parts):
+            found += coder.segment(part, set(np.flatnonzero(coder.skips(keys[at], np.arange(12 * len(part)))).tolist()))
+        alone.append(found)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == alone
+
+
+def test_every_tenth_merge_is_skipped(model):
+    coder = PieceCoder(model, dropout=0.1)
+    skipped = [coder.skips(coder.keys(doc_id, 10_000), turn).mean() for doc_id in (0, 1, 10**12) for turn in (0, 1, 30)]
+    assert all(abs(share - 0.1) < 0.02 for share in skipped)
 
 
 def test_without_dropout_as_the_library(model):
