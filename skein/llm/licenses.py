@@ -162,11 +162,17 @@ def license_notices(docs: DataFrame) -> DataFrame:
     templates = [(name, _pairs(text)) for name, text in LABELLED_PARAGRAPHS if name != OTHER]
     known = F.array(*[F.struct(F.lit(pair).alias("pair"), F.array(*[F.lit(float(w[n])) for n in names]).alias("w"))
                       for pair, w in sorted(weights.items())])
+    hashes = F.array(*[F.xxhash64(*map(F.lit, pair.split())) for pair in sorted(weights)])
     joined = evaluate_once(_paragraphs(docs).withColumn("notice", F.array_join("lines", "\n")))
     joined = evaluate_once(joined.withColumn("_words", _spread(F.col("notice"))))
-    joined = evaluate_once(joined.withColumn("_found", F.filter(known, lambda f: F.contains("_words", f["pair"]))))
-    # a line has no other pairs than its paragraph
-    parts = evaluate_once(joined.where((F.size("_found") > 0) | F.col("_words").rlike(NOTICE)).select(
+    split = evaluate_once(joined.withColumn("_split", F.split(F.trim("_words"), " ")))
+    paired = F.expr("transform(sequence(1, greatest(size(_split) - 1, 1)), i -> xxhash64(_split[i - 1], get(_split, i)))")
+    places = F.transform(F.array_intersect(hashes, paired), lambda h: F.array_position(hashes, h).cast("int") - 1)
+    joined = evaluate_once(split.withColumn("_found", F.transform(places, lambda i: F.get(known, i))).drop("_split"))
+    # a line has no other pairs than its paragraph, and without one that speaks for a family it is none of it
+    other = names.index(OTHER)
+    telling = F.exists("_found", lambda f: F.array_max(f["w"]) > f["w"][other])
+    parts = evaluate_once(joined.where(telling | F.col("_words").rlike("licen[sc]e")).select(
         "doc_id", F.col("at").alias("_start"), F.xxhash64("notice").alias("_hash"), "_found", F.expr("""concat(
             array(struct(at as paragraph, notice, _words as words, true as whole)),
             if(size(lines) = 1, array(), transform(lines, (line, i) ->
