@@ -30,6 +30,9 @@ from pyspark.sql import functions as F
 #: Default target of rows per (key, bucket) task slice; read at call time, so a
 #: deployment can tune it for its executors.
 ROWS_PER_BUCKET = 1_000_000
+#: Rows that one task finishes, on average.  Adaptive execution would gather more of them
+#: in a task as the input grows, and what follows a scan (windows, counts) may multiply rows.
+ROWS_PER_TASK = 250_000
 #: Upper bound on buckets; the bucket prefix table of a key-less scan is broadcast,
 #: so this bounds what is broadcast (a few MB at most).
 MAX_BUCKETS = 100_000
@@ -135,7 +138,8 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
     spark = df.sparkSession
     if min_buckets is None:
         min_buckets = 2 * spark.sparkContext.defaultParallelism if not keys else 1
-    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
+    # without keys a bucket goes to one task whole, so it is smaller than a task
+    rows_per_bucket = rows_per_bucket or (ROWS_PER_BUCKET if keys else min(ROWS_PER_BUCKET, ROWS_PER_TASK // 2))
     lo, width, n = plan or bucket_plan(df, order[0], rows_per_bucket, min_buckets, bounds)
 
     tmp = [f"__v{i}" for i in range(len(aggs))]
@@ -158,7 +162,11 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
     base = base.withColumn("__b", bucket)
     part = [*keys, "__b"]
     w_local = Window.partitionBy(*part).orderBy(*order)
-    local = base.select("*", *[
+    dealt = base
+    if n > min_buckets:  # then the number of rows has set the number of buckets
+        tasks = math.ceil(n * rows_per_bucket / ROWS_PER_TASK)
+        dealt = base.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *part)
+    local = dealt.select("*", *[
         _over(a, t, o, frame(w_local, a.inclusive)).alias(f"__l{i}")
         for i, (a, t, o) in enumerate(zip(aggs, tmp, bys))])
 

@@ -2,9 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from skein.operators import scan
 from skein.operators.scan import Agg, bucket_plan, last_value, running
 
 
@@ -85,3 +87,13 @@ def test_wrong_bounds_only_change_balance(spark):
     wrong = running(df, ["id"], ["seq"], [Agg("ct", "count", F.lit(1))], rows_per_bucket=100,
                     bounds=(5000, 6000, 3000))
     assert sorted(map(tuple, right.collect())) == sorted(map(tuple, wrong.collect()))
+
+
+@pytest.mark.parametrize("keys", [[], ["k"]])
+def test_rows_of_a_task_do_not_grow_with_the_input(spark, monkeypatch, keys):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(scan, "ROWS_PER_BUCKET", 500)
+    rows = spark.range(10_000).select(F.col("id").alias("seq"), (F.col("id") % 7).alias("k"))
+    out = scan.running(rows, keys, ["seq"], [scan.Agg("n", "count", F.lit(1))])
+    tasks = out.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(t["count"] for t in tasks) == 10_000 and max(t["count"] for t in tasks) <= 2_500
