@@ -48,6 +48,13 @@ def count_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _carried(readings(spark, data_dir).select("seq", "id", "temp"), count_windows())
 
 
+def differing_rows(a: DataFrame, b: DataFrame) -> int:
+    """The number of rows that only one of two tables has, repeats counted; each is read once."""
+    both = a.withColumn("_side", F.lit(1)).union(b.withColumn("_side", F.lit(-1)))
+    surplus = both.groupBy(*a.columns).agg(F.abs(F.sum("_side")).alias("_surplus")).where("_surplus > 0")
+    return surplus.agg(F.coalesce(F.sum("_surplus"), F.lit(0))).first()[0]
+
+
 def rolling_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count per word, stopped after half of the lines and restarted for the rest.
 
@@ -64,8 +71,7 @@ def rolling_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(lines, "seq", [] if stop_seq is None else [stop_seq], root, start)
     counts = CarriedWriter(spark, root, word_counts()).output.read()
     want = wordcount_rolling(spark, data_dir)
-    got = counts.select(*want.columns)
-    wrong = got.exceptAll(want).count() + want.exceptAll(got).count()
+    wrong = differing_rows(counts.select(*want.columns), want)
     if wrong:
         logging.getLogger(__name__).error("%d rows differ between the restarted count and the stored table", wrong)
     return counts

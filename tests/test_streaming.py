@@ -7,6 +7,7 @@ import time
 from pyspark.sql import functions as F
 
 from skein.functions.tokens import explode_words
+from skein.plans.streams import differing_rows
 from skein.plans.words import rolling_word_counts
 from skein.sinks.upsert import VersionedTable
 from skein.sources.tables import TEXT_LINES
@@ -406,3 +407,10 @@ def test_latest_temp_stream_with_late_records(spark, small_dir, tmp_path):
     q.stop()
     got = sorted(tuple(r) for r in table.read().select("id", "temp").collect())
     assert got == sorted(tuple(r) for r in latest_temp_upsert(spark, small_dir).collect())
+
+
+def test_differing_rows_count_repeats_and_nulls(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None), (3, "z")], "n int, word string")
+    b = spark.createDataFrame([(1, "x"), (2, None), (4, "z")], "n int, word string")
+    assert differing_rows(a, b) == 3
+    assert differing_rows(a, a) == 0 == differing_rows(a.limit(0), b.limit(0))
