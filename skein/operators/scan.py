@@ -109,6 +109,16 @@ def bucket_plan(df: DataFrame, order_col: str, rows_per_bucket: int, min_buckets
     return int(lo), int(width), n
 
 
+def bucket_of(order_col: str, plan: tuple[int, int, int]) -> Column:
+    """The bucket of each row under the (low, width, n) of ``bucket_plan``.
+
+    Clamped to [0, n - 1]: still ordered like the order column, and never more than n
+    buckets even when supplied bounds miss some values.
+    """
+    lo, width, n = plan
+    return F.least(F.greatest(F.expr(f"(`{order_col}` - {lo}) div {width}"), F.lit(0)), F.lit(n - 1))
+
+
 def column_bounds(df: DataFrame, *cols: str) -> tuple[int, dict[str, tuple]]:
     """Row count and (min, max) of each named column, in one aggregate job.
 
@@ -156,10 +166,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
             _over(a, t, o, frame(w, a.inclusive)).alias(a.name) for a, t, o in zip(aggs, tmp, bys)])
         return out.drop(*tmp, *[o for a, o in zip(aggs, bys) if a.kind in _SELECTS])
 
-    # clamped to [0, n - 1]: still ordered like the order column, and never more
-    # than n buckets even when supplied bounds miss some values
-    bucket = F.least(F.greatest(F.expr(f"(`{order[0]}` - {lo}) div {width}"), F.lit(0)), F.lit(n - 1))
-    base = base.withColumn("__b", bucket)
+    base = base.withColumn("__b", bucket_of(order[0], (lo, width, n)))
     part = [*keys, "__b"]
     w_local = Window.partitionBy(*part).orderBy(*order)
     dealt = base

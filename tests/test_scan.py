@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skein.operators import scan
 from skein.operators.scan import Agg, bucket_plan, last_value, running
+from skein.operators.sessions import sessionize
 
 
 def _rows(n=3000, seed=7):
@@ -97,3 +98,22 @@ def test_rows_of_a_task_do_not_grow_with_the_input(spark, monkeypatch, keys):
     out = scan.running(rows, keys, ["seq"], [scan.Agg("n", "count", F.lit(1))])
     tasks = out.groupBy(F.spark_partition_id().alias("task")).count().collect()
     assert sum(t["count"] for t in tasks) == 10_000 and max(t["count"] for t in tasks) <= 2_500
+
+
+def test_sessions_go_on_across_buckets_and_each_row_is_dealt_out_once(spark):
+    rnd = random.Random(5)
+    # made-up times: a busy key with long sessions, one without gaps, and rare ones
+    rows = [(rnd.choice(["busy", "busy", "busy", f"k{i % 50}"]), rnd.randrange(9_000)) for i in range(2_000)]
+    rows += [("steady", t) for t in range(0, 9_000, 5)]
+    expected, open_spans = [], {}
+    for key, t in sorted(rows):
+        span = open_spans.get(key)
+        if span and t - span[1] <= 5:
+            span[1:] = [t, span[2] + 1]
+        else:
+            open_spans[key] = span = [t, t, 1]
+            expected.append((key, span))
+    found = sessionize(spark.createDataFrame(rows, "k string, t long"), ["k"], "t", 5, rows_per_bucket=100)
+    assert sorted(map(tuple, found.collect())) == sorted((key, *span) for key, span in expected)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
