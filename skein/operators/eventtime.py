@@ -22,7 +22,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skein.operators.scan import Agg, running
+from skein.operators.scan import Agg, block_of, column_bounds, in_blocks, running
+
+#: Windows are summed up in blocks of event time, so many window sizes long.
+SIZES_PER_BLOCK = 10
 
 
 def arrival_watermark(df: DataFrame, seq: str = "seq", ts: str = "ts", delay: int = 0, name: str = "wm",
@@ -44,6 +47,17 @@ def window_starts(ts: Column, size: int, slide: int | None = None) -> Column:
     return F.filter(starts, lambda s: s + F.lit(size) > ts)
 
 
+def in_window_blocks(df: DataFrame, keys: list[str], rows: int, ts: str = "ts", size: int = 10,
+                     slide: int | None = None) -> DataFrame:
+    """Deal ``rows`` rows out by key and block of the window starts that hold their ts.
+
+    Adds ``__block``; of a row's windows, only those that start in the block belong to it.
+    """
+    slide = slide or size
+    last = F.col(ts) - F.pmod(ts, F.lit(slide))
+    return in_blocks(df, keys, last - F.lit((size - 1) // slide * slide), last, SIZES_PER_BLOCK * size, rows)
+
+
 def assign_windows(df: DataFrame, ts: str = "ts", size: int = 10, slide: int | None = None,
                    name: str = "w_start") -> DataFrame:
     """One row per (row, window holding its ts): adds ``name`` in epoch seconds."""
@@ -86,11 +100,15 @@ def event_window_aggregate(df: DataFrame, keys: list[str], aggs: list[Column], s
                            seq: str = "seq", ts: str = "ts", **scan_opts) -> DataFrame:
     """Aggregate accepted rows per key and event-time window.
 
-    Output: keys, window_start, window_end, then ``aggs``.  The aggregation is a
-    hash aggregate with map-side partial results, so a hot key costs one partial
-    row per task and window rather than a hot partition.
+    Output: keys, window_start, window_end, then ``aggs``.  Rows are dealt out by key
+    and block of event time before they are multiplied by their windows, so a hot key
+    is spread over tasks and neither the shuffle nor a task grows with the overlap.
     """
-    rows = counted_window_rows(df, size, slide, delay, lateness, seq, ts, **scan_opts)
-    grouped = rows.groupBy(*keys, "w_start").agg(*aggs)
+    count, ranges = column_bounds(df, seq)
+    with_wm = arrival_watermark(df, seq, ts, delay, **{"bounds": (*ranges[seq], count), **scan_opts})
+    dealt = in_window_blocks(with_wm, keys, count, ts, size, slide)
+    rows = counted_window_rows(dealt, size, slide, delay, lateness, seq, ts, wm="wm")
+    rows = rows.where(block_of(F.col("w_start"), SIZES_PER_BLOCK * size) == F.col("__block"))
+    grouped = rows.groupBy(*keys, "__block", "w_start").agg(*aggs).drop("__block")
     agg_names = [c for c in grouped.columns if c not in (*keys, "w_start")]
     return grouped.select(*keys, *window_columns("w_start", size), *agg_names)

@@ -200,6 +200,28 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
     return out
 
 
+def in_blocks(df: DataFrame, keys: list[str], first: Column, last: Column, length: int, rows: int) -> DataFrame:
+    """Deal rows out by key and block of ``length`` numbers, to sum up numbered groups of them.
+
+    A row that counts in groups ``first`` to ``last``, at most ``length`` apart, comes once
+    for each block that holds some of them; ``__block`` is the block's first number.  Groups
+    by ``keys``, ``__block`` and more then need no further shuffle.  ``rows``, the number of
+    rows, sets the number of tasks, so that the groups a task holds do not grow with the input.
+    """
+    spread = df.withColumn("__block", F.explode(F.array_distinct(F.array(
+        block_of(first, length), block_of(last, length)))))
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    if tasks <= df.sparkSession.sparkContext.defaultParallelism:
+        return spread
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return spread.repartition(max(tasks, partitions), *keys, "__block")
+
+
+def block_of(number: Column, length: int) -> Column:
+    """The first number of the block that holds ``number``."""
+    return number - F.pmod(number, F.lit(length))
+
+
 def last_value(value: Column | str, order: Column | str) -> Column:
     """Struct whose max over rows is the value at the greatest order (nulls skipped)."""
     v = F.col(value) if isinstance(value, str) else value
