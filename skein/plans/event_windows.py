@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from skein.functions.numbers import exact_sum
 from skein.operators.eventtime import (
+    SIZES_PER_BLOCK,
     arrival_watermark,
     counted_window_rows,
     event_window_aggregate,
+    in_window_blocks,
     late_rows,
     window_columns,
 )
@@ -56,25 +58,22 @@ def slide_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 #: The hop count written in SQL; ``{rows}`` is a reading view that carries each
-#: row's arrival watermark ``wm`` and its event time ``rt``.
+#: row's arrival watermark ``wm`` and a ``__block`` of window starts.  The windows are listed
+#: by their starts: rows that ``window(time, size, slide)`` makes are shuffled once more.
 SQL_HOP_EVENT_COUNT = """
-SELECT id, window.start AS window_start, window.end AS window_end, count(*) AS ct
-FROM (
-  SELECT id, wm, window(rt, '10 seconds', '2 seconds') AS window
-  FROM {rows}
-)
-WHERE wm IS NULL OR wm < unix_seconds(window.end)
-GROUP BY id, window
+SELECT id, timestamp_seconds(s) AS window_start, timestamp_seconds(s + 10) AS window_end, count(*) AS ct
+FROM {rows} LATERAL VIEW explode(sequence(ts - pmod(ts, 2) - 8, ts - pmod(ts, 2), 2L)) AS s
+WHERE (wm IS NULL OR wm < s + 10) AND s - pmod(s, {length}) = __block
+GROUP BY id, __block, s
 """
 
 
 def sql_hop_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SQL count per sensor over 10 s of event time every 2 s, with a 2 s delay.
-
-    Spark's ``window(time, size, slide)`` takes the size first."""
-    rows = arrival_watermark(readings(spark, data_dir).select("seq", "id", "ts"), delay=2)
-    rows = rows.withColumn("rt", F.timestamp_seconds("ts"))
-    return spark.sql(SQL_HOP_EVENT_COUNT, rows=rows)
+    """SQL count per sensor over 10 s of event time every 2 s, with a 2 s delay."""
+    r = readings(spark, data_dir).select("seq", "id", "ts")
+    count, ranges = column_bounds(r, "seq")
+    rows = in_window_blocks(arrival_watermark(r, delay=2, bounds=(*ranges["seq"], count)), ["id"], count, size=10, slide=2)
+    return spark.sql(SQL_HOP_EVENT_COUNT, rows=rows, length=10 * SIZES_PER_BLOCK)
 
 
 #: The tumbling count written in SQL over a reading view with ``wm`` and ``rt``.
