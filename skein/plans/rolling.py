@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from skein.functions.numbers import exact_sum
 from skein.operators.changelog import retract_log
-from skein.operators.scan import Agg, running
+from skein.operators.scan import Agg, block_of, column_bounds, in_blocks, running
 from skein.operators.table_aggregate import Extremes, aggregate_table
 from skein.operators.topn import top_n_per_key
 from skein.sources.messages import decode_json_readings
 from skein.sources.tables import readings, topic
 
+#: Count windows are summed up in blocks of so many.
+COUNTS_PER_BLOCK = 10_000
+
 
 def rolling_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running maximum temperature per sensor; the other field (ts) keeps the
@@ -119,10 +122,13 @@ def count_slide_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     Each row is sent to the (at most three) firings that cover it and summed
     there, so no per-sensor state or self-join is needed."""
     r = readings(spark, data_dir).select("seq", "id", "temp")
-    numbered = running(r, ["id"], ["seq"], [Agg("n", "count", F.lit(1))])
-    targets = F.filter(F.sequence(F.col("n"), F.col("n") + 4), lambda m: m % 2 == 0)
-    spread = numbered.select("id", "n", "temp", F.explode(targets).alias("row_no"))
-    grouped = spread.groupBy("id", "row_no").agg(
+    count, ranges = column_bounds(r, "seq")
+    numbered = running(r, ["id"], ["seq"], [Agg("n", "count", F.lit(1))], bounds=(*ranges["seq"], count))
+    dealt = in_blocks(numbered, ["id"], F.col("n"), F.col("n") + 4, COUNTS_PER_BLOCK, count)
+    targets = F.filter(F.sequence(F.col("n"), F.col("n") + 4),
+                       lambda m: (m % 2 == 0) & (block_of(m, COUNTS_PER_BLOCK) == F.col("__block")))
+    spread = dealt.select("id", "__block", "n", "temp", F.explode(targets).alias("row_no"))
+    grouped = spread.groupBy("id", "__block", "row_no").agg(
         F.count(F.lit(1)).alias("ct"), F.max("n").alias("last_n"), exact_sum("temp").alias("sum_temp"))
     return grouped.where(F.col("last_n") == F.col("row_no")).select("id", "row_no", "ct", "sum_temp")
 

@@ -22,7 +22,8 @@ def stored_readings(spark, tmp_path_factory):
 @pytest.mark.parametrize("module,name", [
     (event_windows, "late_window_counts_cheap"),
     (event_windows, "slide_event_max"),
-    (event_windows, "sql_hop_event_count")])
+    (event_windows, "sql_hop_event_count"),
+    (rolling, "count_slide_sum")])
 def test_groups_of_a_task_do_not_grow_with_the_input(spark, stored_readings, monkeypatch, module, name):
     monkeypatch.setattr(scan, "ROWS_PER_TASK", 1_000)
     monkeypatch.setattr(rolling, "COUNTS_PER_BLOCK", 100, raising=False)
