@@ -12,19 +12,22 @@ within the next ``interval``.  Per sensor the state is (last, due):
 * every reading becomes ``last``; a timer still pending after the last reading
   fires at its due time.
 
-The fold is sequential per sensor, but a fall resets it: after a strictly lower
-reading no timer is pending, whatever came before.  So each sensor's rows are
-cut into *runs* at every fall, and runs are independent given the clock of the
-fall that ends them (which decides whether the run's last timer fired or was
-cancelled).  Runs are found with two bucketed scans (previous temperature, then
-a running count of falls), and only then shipped, hashed by (sensor, run), to a
-sorted ``mapInPandas`` pass that folds each run with O(1) state.  A sensor that
-sends a large share of all readings is therefore spread over many tasks, and
-no run is ever held in memory whole.
+The fold is sequential per sensor and keeps O(1) state, so the readings are hashed by
+sensor, sorted, and folded in one ``mapInPandas`` pass: they are shuffled once.
+
+A sensor with more readings than a bucket of the running scan would hold up its task.
+But a fall resets the fold: after a strictly lower reading no timer is pending,
+whatever came before.  So the rows of such a sensor are cut into *runs* at every fall,
+and runs are independent given the clock of the fall that ends them (which decides
+whether the run's last timer fired or was cancelled).  Runs are found with two bucketed
+scans (previous temperature, then a running count of falls) and folded in the same
+pass, hashed by (sensor, run).  So a sensor that sends a large share of all readings is
+spread over many tasks, and no run is ever held in memory whole.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,34 +54,28 @@ def _fold_runs(interval_us: int):
         due = None          # pending timer due time, or None
         by = None           # place of the reading that armed it
         end = None          # clock of the fall that ends the run, or None
+        last = math.nan     # temperature before the current reading
         for pdf in batches:
-            keys = pdf["key"].tolist()
-            runs = pdf["run"].to_numpy()
-            clocks = pdf["clock"].to_numpy()
-            temps = pdf["temp"].to_numpy()
-            places = pdf["place"].to_numpy()
-            arms = pdf["arms"].to_numpy()
-            prevs = pdf["prev"].to_numpy(dtype="float64", na_value=np.nan)
-            ends = pdf["run_end"].to_numpy(dtype="float64", na_value=np.nan)
             fired: list[tuple] = []
-            for i in range(len(keys)):
-                ident = (keys[i], runs[i])
-                if ident != cur:
+            starts = zip(pdf["run"].tolist(), pdf["prev"].to_numpy(dtype="float64", na_value=np.nan).tolist(),
+                         pdf["run_end"].to_numpy(dtype="float64", na_value=np.nan).tolist(), pdf["arms"].tolist())
+            readings = zip(pdf["key"].tolist(), pdf["clock"].tolist(), pdf["temp"].tolist(), pdf["place"].tolist())
+            for (key, t, temp, place), (run, prev, run_end, arms) in zip(readings, starts):
+                if (key, run) != cur:
                     if cur is not None and due is not None and (end is None or end >= due):
                         fired.append((cur[0], due - interval_us, by))
-                    cur, due = ident, None
-                    end = None if np.isnan(ends[i]) else int(ends[i])
-                t = int(clocks[i])
+                    cur, due, last = (key, run), None, prev
+                    end = None if math.isnan(run_end) else int(run_end)
                 if due is not None and due <= t:
-                    fired.append((keys[i], due - interval_us, by))
+                    fired.append((key, due - interval_us, by))
                     due = None
-                p = prevs[i]
-                if np.isnan(p):
-                    due, by = t + interval_us if arms[i] else None, int(places[i])
-                elif temps[i] > p and due is None:
-                    due, by = t + interval_us, int(places[i])
-                elif temps[i] < p:
+                if math.isnan(last):
+                    due, by = t + interval_us if arms else None, place
+                elif temp > last and due is None:
+                    due, by = t + interval_us, place
+                elif temp < last:
                     due = None
+                last = temp
             if fired:
                 yield pd.DataFrame(fired, columns=_ALERT_SCHEMA.names)
         if cur is not None and due is not None and (end is None or end >= due):
@@ -117,10 +114,28 @@ def no_drop_firings(df: DataFrame, clock: Column, key: str = "id", order: str |
         F.col(key).alias("key"), *[F.col(o).alias(a) for o, a in zip(order, ords)],
         clock.alias("clock"), F.col(value).cast("double").alias("temp"), F.col(order[-1]).cast("bigint").alias("place"),
         (F.lit(True) if arms is None else arms).alias("arms"))
-    prev = F.when(F.col("temp").isNotNull(), F.struct(*ords, "temp"))
     per_bucket = scan_opts.get("rows_per_bucket") or scan_module.ROWS_PER_BUCKET
+    # each busy key has more than per_bucket rows, so there are few
+    total, busy = rows.groupBy("key").count().agg(
+        F.sum("count"), F.collect_list(F.when(F.col("count") > per_bucket, F.col("key")))).first()
+    shipped = rows.select("*", F.lit(0).cast("bigint").alias("run"), F.lit(None).cast("double").alias("prev"),
+                          F.lit(None).cast("bigint").alias("run_end"))
+    if busy:
+        is_busy = F.coalesce(F.col("key").isin(busy), F.lit(False))
+        runs = _runs(rows.where(is_busy), ords, per_bucket, **scan_opts)
+        shipped = shipped.where(~is_busy).unionByName(runs.select(*shipped.columns))
+    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism * 2,
+                          math.ceil((total or 0) / scan_module.ROWS_PER_TASK))
+    ordered = shipped.repartition(n, "key", "run").sortWithinPartitions("key", "run", *ords)
+    return ordered.mapInPandas(_fold_runs(interval_us), _ALERT_SCHEMA).withColumnRenamed("key", key)
+
+
+def _runs(rows: DataFrame, ords: list[str], per_bucket: int, **scan_opts) -> DataFrame:
+    """Cuts each key's rows into runs: adds ``run``, ``prev``, the temperature before each row,
+    and ``run_end``, the clock of the fall that ends the run."""
     plan = scan_opts.pop("plan", None) or bucket_plan(rows, ords[0], per_bucket, scan_opts.get("min_buckets") or 1)
     scan_opts.pop("min_buckets", None)
+    prev = F.when(F.col("temp").isNotNull(), F.struct(*ords, "temp"))
     with_prev = running(rows, ["key"], ords, [Agg("prev", "max", prev, inclusive=False)], plan=plan,
                         **scan_opts).withColumn("prev", F.col("prev.temp"))
     falls = F.coalesce(F.col("temp") < F.col("prev"), F.lit(False)).cast("int")
@@ -128,11 +143,7 @@ def no_drop_firings(df: DataFrame, clock: Column, key: str = "id", order: str |
     # each run after the first starts with its fall; run k ends at the clock of run k+1's first row
     starts = with_run.groupBy("key", "run").agg(F.min(F.struct(*ords, "clock")).alias("first"))
     ends = starts.select("key", (F.col("run") - 1).alias("run"), F.col("first.clock").alias("run_end"))
-    shipped = with_run.join(ends, ["key", "run"], "left").select("key", "run", *ords, "clock", "temp", "prev",
-                                                                  "run_end", "place", "arms")
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism * 2
-    ordered = shipped.repartition(n, "key", "run").sortWithinPartitions("key", "run", *ords)
-    return ordered.mapInPandas(_fold_runs(interval_us), _ALERT_SCHEMA).withColumnRenamed("key", key)
+    return with_run.join(ends, ["key", "run"], "left")
 
 
 def delayed_followups(df: DataFrame, key: str = "id", order: str = "seq", clock: str = "pt",

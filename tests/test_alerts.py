@@ -77,6 +77,14 @@ def test_hot_sensor_many_buckets(spark):
     assert run(spark, rows, rows_per_bucket=50) == fold(rows)
 
 
+def test_readings_are_shuffled_once(spark):
+    df = spark.range(1000).selectExpr("id as seq", "concat('s', id % 9) as id", "double(id % 5) as temp",
+                                      "timestamp_seconds(id) as pt")
+    plan = no_drop_alerts(df)._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and "Window" not in plan
+    assert no_drop_alerts(df)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_followups_fire_once_per_key_and_time(spark):
     rows = [(1, "s", EPOCH), (2, "s", EPOCH), (3, "t", EPOCH + dt.timedelta(seconds=1))]
     df = spark.createDataFrame(rows, "seq long, id string, pt timestamp")
