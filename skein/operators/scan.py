@@ -8,9 +8,9 @@ and a running aggregate with no key needs every row in one partition.
 This module computes such aggregates in two levels instead:
 
 1. the order column is cut into ``n`` equal ranges (buckets), sized from the
-   row count so that no bucket is large;
-2. every (key, bucket) is reduced to one summary row, and a prefix over those
-   summaries gives, per (key, bucket), the aggregate of all earlier buckets;
+   row count so that no bucket is large; a key with few rows stays in one bucket;
+2. every (key, bucket) of a busy key is reduced to one summary row, and a prefix over
+   those summaries gives, per (key, bucket), the aggregate of all earlier buckets;
 3. a window partitioned by (key, bucket) finishes each row, and the two parts
    are combined.
 
@@ -133,9 +133,22 @@ def column_bounds(df: DataFrame, *cols: str) -> tuple[int, dict[str, tuple]]:
     return row[0], {c: (row[1 + 2 * i], row[2 + 2 * i]) for i, c in enumerate(cols)}
 
 
+def _is_busy(df: DataFrame, keys: list[str], rows: int) -> Column:
+    """Whether a row's key has more than ``rows`` rows in ``df``, as few keys can have.
+
+    Of several key columns each is compared alone, so some other keys may pass too.
+    """
+    busy = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > rows).select(*keys).collect()
+    found = F.lit(bool(busy))
+    for i, key in enumerate(keys if busy else []):
+        found = found & F.col(key).isin(list({row[i] for row in busy} - {None}))
+    return F.coalesce(found, F.lit(False))
+
+
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *,
             rows_per_bucket: int | None = None, min_buckets: int | None = None,
-            bounds: tuple[int, int, int] | None = None, plan: tuple[int, int, int] | None = None) -> DataFrame:
+            bounds: tuple[int, int, int] | None = None, plan: tuple[int, int, int] | None = None,
+            counted: DataFrame | None = None) -> DataFrame:
     """Add one column per ``Agg``: its value over the key's rows up to each row.
 
     ``order`` lists the ordering columns; the first must be an integer column and
@@ -143,7 +156,10 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
     rows.  ``min_buckets`` defaults to twice the default parallelism for a
     key-less scan (so no window holds all rows) and to one otherwise.  ``plan``
     reuses the (low, width, n) of ``bucket_plan`` from an earlier scan over the
-    same rows, saving its statistics job.
+    same rows, saving its statistics job; every key is then cut into buckets.  Otherwise
+    only keys with many rows are, so the summaries do not grow with keys times buckets.
+    Their rows are counted in ``counted``, if given: a table that is cheaper to read than
+    ``df`` and has at least as many rows of each key.
     """
     spark = df.sparkSession
     if min_buckets is None:
@@ -166,7 +182,11 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
             _over(a, t, o, frame(w, a.inclusive)).alias(a.name) for a, t, o in zip(aggs, tmp, bys)])
         return out.drop(*tmp, *[o for a, o in zip(aggs, bys) if a.kind in _SELECTS])
 
-    base = base.withColumn("__b", bucket_of(order[0], (lo, width, n)))
+    bucket = bucket_of(order[0], (lo, width, n))
+    cut = F.lit(True)
+    if keys and not plan:
+        cut = _is_busy(df if counted is None else counted, keys, min(rows_per_bucket, ROWS_PER_TASK))
+    base = base.withColumn("__b", F.when(cut, bucket).otherwise(0))
     part = [*keys, "__b"]
     w_local = Window.partitionBy(*part).orderBy(*order)
     dealt = base
@@ -184,7 +204,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
             summary_aggs += [_SELECTS[a.kind](F.col(t), F.col(o)).alias(f"__s{i}"), extreme(F.col(o)).alias(f"__so{i}")]
         else:
             summary_aggs.append(_fn(a.kind)(F.col(t)).alias(f"__s{i}"))
-    summary = base.groupBy(*part).agg(*summary_aggs)
+    summary = base.where(cut).groupBy(*part).agg(*summary_aggs)
     w_buckets = (Window.partitionBy(*keys) if keys else Window).orderBy("__b")
     earlier = w_buckets.rowsBetween(Window.unboundedPreceding, -1)
     before = summary.select(*part, *[

@@ -13,6 +13,7 @@ from skein.functions.numbers import exact_sum
 from skein.operators.eventtime import (
     SIZES_PER_BLOCK,
     arrival_watermark,
+    assign_windows,
     counted_window_rows,
     event_window_aggregate,
     in_window_blocks,
@@ -138,7 +139,7 @@ def window_emissions(df: DataFrame, size: int, delay: int, lateness: int) -> Dat
     rows = counted_window_rows(base, size, None, delay, lateness, bounds=by_seq)
     # running count of counted rows within each (id, window)
     rows = running(rows.select("seq", "id", "w_start"), ["id", "w_start"], ["seq"], [Agg("n", "count", F.lit(1))],
-                   bounds=by_seq)
+                   bounds=by_seq, counted=assign_windows(base, "ts", size))
     summary = rows.groupBy("id", "w_start").agg(F.min("seq").alias("c1"), F.count(F.lit(1)).alias("total"))
     # the window starting at s is passed once a row with ts >= s + size + delay has
     # arrived; per distinct ts, the first arrival carrying it
@@ -191,7 +192,7 @@ def eventtime_peer_count(spark: SparkSession, data_dir: str) -> DataFrame:
     base = arrival_watermark(r, delay=0, bounds=(*ranges["seq"], count))
     kept = base.where(F.col("wm").isNull() | (F.col("ts") >= F.col("wm"))).select("seq", "id", "ts")
     per_ts = kept.groupBy("id", "ts").agg(F.count(F.lit(1)).alias("c"))
-    cum = running(per_ts, ["id"], ["ts"], [Agg("ct", "sum", F.col("c"))], bounds=(*ranges["ts"], count))
+    cum = running(per_ts, ["id"], ["ts"], [Agg("ct", "sum", F.col("c"))], bounds=(*ranges["ts"], count), counted=r)
     return kept.join(cum.select("id", "ts", "ct"), ["id", "ts"]).select("seq", "id", "ts", "ct")
 
 

@@ -35,7 +35,7 @@ def sensor_silences(spark: SparkSession, data_dir: str, min_gap_seconds: int = 6
     count, ranges = column_bounds(r, "ts")
     per_ts = r.groupBy("id", "ts").agg(F.count(F.lit(1)).alias("c"))
     prev = running(per_ts, ["id"], ["ts"], [Agg("prev", "max", F.col("ts"), inclusive=False)],
-                   bounds=(*ranges["ts"], count))
+                   bounds=(*ranges["ts"], count), counted=r)
     gaps = prev.where(F.col("ts") - F.col("prev") > F.lit(min_gap_seconds))
     return gaps.select("id", F.col("prev").alias("silent_from"), F.col("ts").alias("silent_to"),
                        (F.col("ts") - F.col("prev")).alias("seconds"))

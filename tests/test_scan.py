@@ -100,6 +100,16 @@ def test_rows_of_a_task_do_not_grow_with_the_input(spark, monkeypatch, keys):
     assert sum(t["count"] for t in tasks) == 10_000 and max(t["count"] for t in tasks) <= 2_500
 
 
+def test_only_busy_keys_are_cut_into_buckets(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_BUCKET", 500)
+    rows = spark.range(10_000).selectExpr("id as seq", "if(id % 2 = 0, 'busy', 'k' || id % 97) as k")
+    out = scan.running(rows, ["k"], ["seq"], [scan.Agg("n", "count", F.lit(1))])
+    found = out.select("k", "n", F.spark_partition_id().alias("task")).groupBy("k").agg(
+        F.countDistinct("task").alias("tasks"), F.max("n").alias("last"), F.count("*").alias("rows")).collect()
+    assert all(r.last == r.rows for r in found)
+    assert all((r.tasks > 1) == (r.k == "busy") for r in found)
+
+
 def test_sessions_go_on_across_buckets_and_each_row_is_dealt_out_once(spark):
     rnd = random.Random(5)
     # made-up times: a busy key with long sessions, one without gaps, and rare ones
