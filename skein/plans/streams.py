@@ -24,6 +24,8 @@ from skein.streaming.waiting import Followups, OrderedAlerts
 from skein.streaming.windows import combined_threshold_counts
 
 SLICES = 2
+#: Slices by which two tables are compared.
+COMPARED_SLICES = 1024
 
 
 def _carried(table: DataFrame, job: CarriedJob) -> DataFrame:
@@ -48,10 +50,33 @@ def count_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _carried(readings(spark, data_dir).select("seq", "id", "temp"), count_windows())
 
 
-def differing_rows(a: DataFrame, b: DataFrame) -> int:
-    """The number of rows that only one of two tables has, repeats counted; each is read once."""
+def _side_by_side(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The rows of both tables, dealt into slices by a hash of all their columns."""
     both = a.withColumn("_side", F.lit(1)).union(b.withColumn("_side", F.lit(-1)))
-    surplus = both.groupBy(*a.columns).agg(F.abs(F.sum("_side")).alias("_surplus")).where("_surplus > 0")
+    # a hash skips nulls, so it also gets which columns are null
+    both = both.withColumn("_hash", F.xxhash64(*a.columns, *[F.isnull(c) for c in a.columns]))
+    return both.withColumn("_slice", F.pmod("_hash", F.lit(COMPARED_SLICES)))
+
+
+def unequal_slices(both: DataFrame) -> list[int]:
+    """The slices in which the two tables have other numbers of rows or other sums of hashes."""
+    # the halves of the hashes are summed up apart, so that the sums fit
+    parts = {"_rows": F.lit(1), "_high": F.shiftright("_hash", 32), "_low": F.col("_hash").bitwiseAND(F.lit(0xFFFFFFFF))}
+    sums = both.groupBy("_slice").agg(*[F.sum(F.col("_side") * part).alias(name) for name, part in parts.items()])
+    return [row[0] for row in sums.where("_rows <> 0 or _high <> 0 or _low <> 0").select("_slice").collect()]
+
+
+def differing_rows(a: DataFrame, b: DataFrame) -> int:
+    """The number of rows that only one of two tables has, repeats counted.
+
+    Rows are shuffled and compared one by one only in slices whose sums of 64-bit hashes differ.
+    """
+    both = _side_by_side(a, b)
+    slices = unequal_slices(both)
+    if not slices:
+        return 0
+    surplus = (both.where(F.col("_slice").isin(slices)).groupBy(*a.columns)
+               .agg(F.abs(F.sum("_side")).alias("_surplus")).where("_surplus > 0"))
     return surplus.agg(F.coalesce(F.sum("_surplus"), F.lit(0))).first()[0]
 
 

@@ -7,7 +7,8 @@ import time
 from pyspark.sql import functions as F
 
 from skein.functions.tokens import explode_words
-from skein.plans.streams import differing_rows
+from skein.plans import streams
+from skein.plans.streams import differing_rows, unequal_slices
 from skein.plans.words import rolling_word_counts
 from skein.sinks.upsert import VersionedTable
 from skein.sources.tables import TEXT_LINES
@@ -414,3 +415,21 @@ def test_differing_rows_count_repeats_and_nulls(spark):
     b = spark.createDataFrame([(1, "x"), (2, None), (4, "z")], "n int, word string")
     assert differing_rows(a, b) == 3
     assert differing_rows(a, a) == 0 == differing_rows(a.limit(0), b.limit(0))
+
+
+def test_only_unequal_slices_are_compared_row_by_row(spark, monkeypatch):
+    compared = []
+
+    def noted(both):
+        compared.append(unequal_slices(both))
+        return compared[-1]
+
+    monkeypatch.setattr(streams, "unequal_slices", noted)
+    a = spark.range(20_000).selectExpr("id as seq", "concat('w', id % 50) as word", "if(id % 7 = 0, null, id) as ct")
+    assert differing_rows(a, a.orderBy(F.desc("seq"))) == 0
+    assert differing_rows(a, a.withColumn("ct", F.expr("if(seq = 8, 9, ct)"))) == 2
+    assert compared[0] == [] and 1 <= len(compared[1]) <= 2
+    # a null that has moved to the other column, and repeats of other rows
+    assert differing_rows(a.selectExpr("1 as x", "null as y").limit(1), a.selectExpr("null as x", "1 as y").limit(1)) == 2
+    twice = [spark.createDataFrame([(n,), (n,)], "n int") for n in (1, 2)]
+    assert differing_rows(*twice) == 4
