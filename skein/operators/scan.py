@@ -69,10 +69,16 @@ def _merge_fn(kind: str):
     return {"max": F.max, "min": F.min, "sum": F.sum, "count": F.sum}[kind]
 
 
-def _over(a: "Agg", value: str, by: str, spec) -> Column:
+def _by(a: "Agg") -> Column:
+    # rows without a value do not count for the first or last one
+    return F.when(a.value.isNotNull(), a.by)
+
+
+def _over(a: "Agg", spec) -> Column:
+    # over the value itself: a column made for it would be shuffled beside those it comes from
     if a.kind in _SELECTS:
-        return _SELECTS[a.kind](F.col(value), F.col(by)).over(spec)
-    return _fn(a.kind)(F.col(value)).over(spec)
+        return _SELECTS[a.kind](a.value, _by(a)).over(spec)
+    return _fn(a.kind)(a.value).over(spec)
 
 
 def _combine(kind: str, before: Column, local: Column) -> Column:
@@ -133,14 +139,16 @@ def column_bounds(df: DataFrame, *cols: str) -> tuple[int, dict[str, tuple]]:
     return row[0], {c: (row[1 + 2 * i], row[2 + 2 * i]) for i, c in enumerate(cols)}
 
 
-def _is_busy(df: DataFrame, keys: list[str], rows: int) -> Column:
-    """Whether a row's key has more than ``rows`` rows in ``df``, as few keys can have.
+def _is_busy(df: DataFrame, keys: list[str], rows: int) -> Column | None:
+    """Whether a row's key has more than ``rows`` rows in ``df``, as few keys can have; none if no key has.
 
     Of several key columns each is compared alone, so some other keys may pass too.
     """
     busy = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > rows).select(*keys).collect()
-    found = F.lit(bool(busy))
-    for i, key in enumerate(keys if busy else []):
+    if not busy:
+        return None
+    found = F.lit(True)
+    for i, key in enumerate(keys):
         found = found & F.col(key).isin(list({row[i] for row in busy} - {None}))
     return F.coalesce(found, F.lit(False))
 
@@ -168,42 +176,37 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
     rows_per_bucket = rows_per_bucket or (ROWS_PER_BUCKET if keys else min(ROWS_PER_BUCKET, ROWS_PER_TASK // 2))
     lo, width, n = plan or bucket_plan(df, order[0], rows_per_bucket, min_buckets, bounds)
 
-    tmp = [f"__v{i}" for i in range(len(aggs))]
-    bys = [f"__o{i}" for i in range(len(aggs))]
-    base = df.select("*", *[a.value.alias(t) for a, t in zip(aggs, tmp)],
-                     *[F.when(a.value.isNotNull(), a.by).alias(o) for a, o in zip(aggs, bys) if a.kind in _SELECTS])
-
     def frame(w, inclusive):
         return w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
 
-    if n == 1 and keys:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        out = base.select("*", *[
-            _over(a, t, o, frame(w, a.inclusive)).alias(a.name) for a, t, o in zip(aggs, tmp, bys)])
-        return out.drop(*tmp, *[o for a, o in zip(aggs, bys) if a.kind in _SELECTS])
+    def dealt(rows, part):
+        if n <= min_buckets:
+            return rows
+        # the number of rows has set the number of buckets, and sets that of the tasks
+        tasks = math.ceil(n * rows_per_bucket / ROWS_PER_TASK)
+        return rows.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *part)
 
-    bucket = bucket_of(order[0], (lo, width, n))
     cut = F.lit(True)
-    if keys and not plan:
+    if keys and n == 1:
+        cut = None
+    elif keys and not plan:
         cut = _is_busy(df if counted is None else counted, keys, min(rows_per_bucket, ROWS_PER_TASK))
-    base = base.withColumn("__b", F.when(cut, bucket).otherwise(0))
+    if cut is None:  # every key fits a task, and what follows by key needs no further shuffle
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return dealt(df, keys).select("*", *[_over(a, frame(w, a.inclusive)).alias(a.name) for a in aggs])
+
+    base = df.withColumn("__b", F.when(cut, bucket_of(order[0], (lo, width, n))).otherwise(0))
     part = [*keys, "__b"]
     w_local = Window.partitionBy(*part).orderBy(*order)
-    dealt = base
-    if n > min_buckets:  # then the number of rows has set the number of buckets
-        tasks = math.ceil(n * rows_per_bucket / ROWS_PER_TASK)
-        dealt = base.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *part)
-    local = dealt.select("*", *[
-        _over(a, t, o, frame(w_local, a.inclusive)).alias(f"__l{i}")
-        for i, (a, t, o) in enumerate(zip(aggs, tmp, bys))])
+    local = dealt(base, part).select("*", *[_over(a, frame(w_local, a.inclusive)).alias(f"__l{i}") for i, a in enumerate(aggs)])
 
     summary_aggs = []
-    for i, (a, t, o) in enumerate(zip(aggs, tmp, bys)):
+    for i, a in enumerate(aggs):
         if a.kind in _SELECTS:
             extreme = F.max if a.kind == "last" else F.min
-            summary_aggs += [_SELECTS[a.kind](F.col(t), F.col(o)).alias(f"__s{i}"), extreme(F.col(o)).alias(f"__so{i}")]
+            summary_aggs += [_SELECTS[a.kind](a.value, _by(a)).alias(f"__s{i}"), extreme(_by(a)).alias(f"__so{i}")]
         else:
-            summary_aggs.append(_fn(a.kind)(F.col(t)).alias(f"__s{i}"))
+            summary_aggs.append(_fn(a.kind)(a.value).alias(f"__s{i}"))
     summary = base.where(cut).groupBy(*part).agg(*summary_aggs)
     w_buckets = (Window.partitionBy(*keys) if keys else Window).orderBy("__b")
     earlier = w_buckets.rowsBetween(Window.unboundedPreceding, -1)

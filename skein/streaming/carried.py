@@ -55,17 +55,19 @@ class CarriedWriter:
         self.output = BatchLog(spark, f"{root}/output", job.output, run)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.job.rows(batch).withColumn("kept", F.lit(False))
-        n, ends = column_bounds(batch, "seq")
         key = self.job.keys[0]
+        # the source is read once; what follows takes these rows
+        new = self.job.rows(batch).withColumn("kept", F.lit(False)).persist()
         known = self.state.read(before=batch_id).join(new.select(key).distinct(), key, "left_semi")
-        rows = new.unionByName(known.withColumn("kept", F.lit(True)), allowMissingColumns=True).persist()
+        known = known.withColumn("kept", F.lit(True)).persist()
         try:
-            bounds = (*ends["seq"], n)
+            n, ends = column_bounds(new, "seq")
+            rows, bounds = new.unionByName(known, allowMissingColumns=True), (*ends["seq"], n)
             self.output.write(self.job.result(rows, bounds), batch_id)
             self.state.upsert(self.job.keep(rows, bounds), batch_id)
         finally:
-            rows.unpersist()
+            known.unpersist()
+            new.unpersist()
 
 
 def _extremes(rows: DataFrame, bounds: tuple) -> DataFrame:
@@ -128,7 +130,12 @@ def count_windows(windows: tuple[tuple[str, int, int], ...] = COUNT_WINDOWS) ->
         ).where("ended").withColumnRenamed("end", "row_no")
 
     def keep(rows: DataFrame, bounds: tuple) -> DataFrame:
-        last = top_n_per_key(_numbered(rows, bounds), ["id"], [F.col("row_no").desc()], tail, salt=F.pmod(F.xxhash64("seq"), F.lit(64)))
+        # the last rows are numbered back from the number of rows, so the others need no number;
+        # each task takes the last of its own rows first, so a busy sensor needs no salt
+        last = top_n_per_key(rows.drop("row_no"), ["id"], [F.col("seq").desc()], tail, salt=F.lit(0))
+        known = F.coalesce(F.max("row_no"), F.lit(0))
+        counts = rows.groupBy("id").agg((known + F.count_if(~F.col("kept"))).alias("rows"))
+        last = last.join(counts, "id").withColumn("row_no", F.col("rows") - F.col("rank") + 1)
         return last.withColumn("place", (F.col("row_no") % tail).cast("int"))
 
     return CarriedJob(

@@ -110,6 +110,16 @@ def test_only_busy_keys_are_cut_into_buckets(spark, monkeypatch):
     assert all((r.tasks > 1) == (r.k == "busy") for r in found)
 
 
+def test_rows_without_busy_keys_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_BUCKET", 500)
+    rows = spark.range(10_000).selectExpr("id as seq", "'k' || id % 97 as k", "id % 5 as v")
+    out = scan.running(rows, ["k"], ["seq"], [scan.Agg("best", "max", F.col("v")), scan.Agg("n", "count", F.lit(1))])
+    last = out.groupBy("k", "best").agg(F.max("n"))
+    plan = last._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert {r.k: r[2] for r in last.where("best = 4").collect()} == {f"k{i}": len(range(i, 10_000, 97)) for i in range(97)}
+
+
 def test_sessions_go_on_across_buckets_and_each_row_is_dealt_out_once(spark):
     rnd = random.Random(5)
     # made-up times: a busy key with long sessions, one without gaps, and rare ones

@@ -334,6 +334,28 @@ def test_cut_does_not_change_running_results(spark, small_dir, tmp_path):
         assert results[0] and results[0] == results[1]
 
 
+def test_count_windows_read_each_batch_once(spark, tmp_path):
+    from skein.streaming.carried import CarriedWriter, count_windows
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    # made-up readings: unknown temperatures, a repeated one, a sensor in one batch only, and readings without a sensor
+    batches = [[(1, "a", 1.0), (2, "a", None), (3, "b", 5.0), (4, "a", 2.0), (5, None, 7.0), (6, None, 8.0)],
+               [], [(7, "a", 2.0), (8, "a", 4.0), (9, "a", 8.0), (10, None, 9.0), (11, "c", None), (12, "c", None)]]
+    writer = CarriedWriter(spark, str(tmp_path), count_windows())
+    for number, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, "seq bigint, id string, temp double")
+        writer(batch.mapInPandas(noted, batch.schema), number)
+    assert read.value == 12
+    assert sorted((r.kind, r.id or "", r.row_no, r.ct, r.sum_temp) for r in writer.output.read().collect()) == [
+        ("slide", "", 2, 2, 15.0), ("slide", "a", 2, 2, 1.0), ("slide", "a", 4, 4, 5.0), ("slide", "a", 6, 5, 16.0),
+        ("slide", "c", 2, 2, None), ("tumble", "a", 5, 5, 9.0)]
+
+
 def test_followups_fire_once(spark, tmp_path):
     from skein.streaming.waiting import Followups
 
