late_window_emissions: get all results of a window from one pass

Symptom: the job shuffled eleven times what it read, and computed the counted readings anew for each kind of result.
Evidence: the plan had 80 exchanges and 30 windows. Three stages of 4.5 million readings each made the same windows, and first firings and updates were each joined back to a summary by sensor and window.
Fix: the watermark that a reading met tells whether its window had fired, so one grouping after the running count gives first firings, updates and results at the end of input. Scans over several key columns look for busy keys in the first column before they count by all.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 789 -> 475 s, shuffle 3.29 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.57 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 872 -> 111 MB; at 6 GB of input CPU 4591 -> 1219 s, shuffle 16.46 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.44 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 705 -> 470 MB; with hot keys, at 1 GB of input CPU 1147 -> 348 s, shuffle 3.07 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.57 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 906 -> 111 MB.

@@ -144,6 +144,11 @@ def _is_busy(df: DataFrame, keys: list[str], rows: int) -> Column | None:
 
     Of several key columns each is compared alone, so some other keys may pass too.
     """
+    if len(keys) > 1:  # only rows with a busy value in the first column need a count by all of them
+        first = _is_busy(df, keys[:1], rows)
+        if first is None:
+            return None
+        df = df.where(first)
     busy = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > rows).select(*keys).collect()
     if not busy:
         return None

@@ -136,47 +136,38 @@ def window_emissions(df: DataFrame, size: int, delay: int, lateness: int) -> Dat
     count, ranges = column_bounds(base, "seq", "ts")
     (seq_lo, seq_hi), (ts_lo, ts_hi) = ranges["seq"], ranges["ts"]
     by_seq = (seq_lo, seq_hi, count)
+    span = None if ts_lo is None else (-ts_hi - 1, -ts_lo + size + delay + 1, 2 * (ts_hi - ts_lo + size + delay + 2))
+    fire = _first_reach(base.groupBy("ts").agg(F.min("seq").alias("first_seq")), size, delay, span)
     rows = counted_window_rows(base, size, None, delay, lateness, bounds=by_seq)
+    passed = F.coalesce(F.col("wm") >= F.col("w_start") + F.lit(size), F.lit(False))
     # running count of counted rows within each (id, window)
-    rows = running(rows.select("seq", "id", "w_start"), ["id", "w_start"], ["seq"], [Agg("n", "count", F.lit(1))],
+    rows = running(rows.select("seq", "id", "w_start", passed.alias("passed")), ["w_start", "id"], ["seq"],
+                   [Agg("n", "count", F.lit(1)), Agg("c1", "min", F.col("seq"))],
                    bounds=by_seq, counted=assign_windows(base, "ts", size))
-    summary = rows.groupBy("id", "w_start").agg(F.min("seq").alias("c1"), F.count(F.lit(1)).alias("total"))
-    # the window starting at s is passed once a row with ts >= s + size + delay has
-    # arrived; per distinct ts, the first arrival carrying it
-    first_at = base.groupBy("ts").agg(F.min("seq").alias("first_seq"))
-    reach = first_at.select((F.col("ts") - F.lit(delay + size)).alias("reach_start"),
-                            F.col("first_seq").alias("reach_seq"))
-    span = None if ts_lo is None else (-ts_hi - 1, -ts_lo + size + delay + 1, 2 * (ts_hi - ts_lo + size + delay + 2))
-    fire = _first_reach(summary.select("w_start").distinct(), reach, span)
-    summary = summary.join(fire, "w_start", "left").withColumn(
-        "f", F.when(F.col("reach_seq").isNotNull(), F.greatest("reach_seq", "c1")))
-    at_fire = (rows.join(summary.select("id", "w_start", "f"), ["id", "w_start"])
-               .where(F.col("seq") <= F.col("f"))
-               .groupBy("id", "w_start", "f").agg(F.max("n").alias("ct"))
-               .select("id", "w_start", F.col("f").alias("trigger_seq"), "ct"))
-    after = (rows.join(summary.select("id", "w_start", "f"), ["id", "w_start"])
-             .where(F.col("f").isNotNull() & (F.col("seq") > F.col("f")))
-             .select("id", "w_start", F.col("seq").alias("trigger_seq"), F.col("n").alias("ct")))
-    at_end = (summary.where(F.col("f").isNull())
-              .select("id", "w_start", F.lit(None).cast("bigint").alias("trigger_seq"), F.col("total").alias("ct")))
-    out = at_fire.unionByName(after).unionByName(at_end)
+    # each update is a group of its own; the rows before the updates are counted by the first firing
+    update = F.when(F.col("passed") & (F.col("seq") > F.col("c1")), F.col("n"))
+    out = rows.groupBy("id", "w_start", update.alias("update")).agg(F.min("seq").alias("seq"), F.max("n").alias("ct"))
+    out = out.join(fire, "w_start", "left").withColumn(
+        "trigger_seq", F.when(F.col("reach_seq").isNotNull(), F.greatest("reach_seq", "seq")))
+    # windows without an id give a result only at end of input
+    out = out.where("id is not null or trigger_seq is null")
     return out.select("id", *window_columns("w_start", size), "trigger_seq", "ct")
 
 
-def _first_reach(bounds: DataFrame, reach: DataFrame, span: tuple[int, int, int] | None = None) -> DataFrame:
-    """For each window start s: the smallest reach_seq among reach_start >= s.
+def _first_reach(first_at: DataFrame, size: int, delay: int, span: tuple[int, int, int] | None = None) -> DataFrame:
+    """For each window start s: the first arrival after which the watermark has passed its end.
 
-    ``reach`` lists, per distinct event time, the first arrival at or after which
-    the watermark has passed the end of the window starting at reach_start.  A
-    suffix minimum over reach_start answers every s at once; it runs as a
-    bucketed scan over the union of both small tables in descending order.
+    ``first_at`` has each event time and the first arrival carrying it.  The window
+    starting at s is passed by times of at least s + size + delay, so a suffix minimum over
+    the times answers every s at once; it runs as a bucketed scan in descending order over
+    each time twice, as one that passes windows and as one that lies in a window.
     """
-    marks = bounds.select((-F.col("w_start")).alias("k"), F.lit(1).alias("is_bound"),
-                          F.lit(None).cast("bigint").alias("reach_seq"))
-    points = reach.select((-F.col("reach_start")).alias("k"), F.lit(0).alias("is_bound"), "reach_seq")
-    scanned = running(marks.unionByName(points), [], ["k", "is_bound"], [Agg("best", "min", F.col("reach_seq"))],
-                      bounds=span)
-    return scanned.where(F.col("is_bound") == 1).select((-F.col("k")).alias("w_start"), F.col("best").alias("reach_seq"))
+    both = first_at.withColumn("is_bound", F.explode(F.array(F.lit(0), F.lit(1))))
+    start = F.when(F.col("is_bound") == 1, F.col("ts") - F.pmod("ts", F.lit(size))).otherwise(F.col("ts") - F.lit(delay + size))
+    scanned = running(both.select((-start).alias("k"), "is_bound", "first_seq"), [], ["k", "is_bound"],
+                      [Agg("best", "min", F.when(F.col("is_bound") == 0, F.col("first_seq")))], bounds=span)
+    return scanned.where(F.col("is_bound") == 1).select(
+        (-F.col("k")).alias("w_start"), F.col("best").alias("reach_seq")).distinct()
 
 
 def late_window_emissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from skein.operators import scan
 from skein.operators.eventtime import arrival_watermark, event_window_aggregate, late_rows, window_starts
 from skein.plans.event_windows import window_emissions
 
@@ -44,3 +45,25 @@ def test_emissions_trace(spark):
                  for r in window_emissions(df, size=5, delay=2, lateness=2).collect())
     # [8195,8200): first firing at seq 2 (8202 arrives, count 1), late updates at seq 3 and seq 5
     assert [g for g in got if g[0] == 8195] == [(8195, 2, 1), (8195, 3, 2), (8195, 5, 3)]
+
+
+def test_emissions_shuffle_readings_only_twice(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_BUCKET", 500)
+    # made-up readings: one sensor sends half of them, and every ninth comes late
+    df = spark.range(5_000).selectExpr("id as seq", "if(id % 2 = 0, 'busy', 's' || id % 40) as id",
+                                       "1000 + id div 10 - if(id % 9 = 0, 8, 0) as ts")
+    out = window_emissions(df, size=5, delay=2, lateness=2)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "REPARTITION" in line]
+    assert sum("id#" in line for line in dealt) == 1
+    assert "SortMergeJoin [id" not in plan and "BroadcastHashJoin [id" not in plan
+
+
+def test_emissions_of_repeated_rows_and_unknown_sensors(spark):
+    # made-up readings: each comes twice with its number, two are late, and one sensor is unknown
+    times = [(1, "a", 100), (2, "b", 122), (3, "a", 117), (4, "a", 118), (5, None, 126), (6, "a", 140), (7, None, 141)]
+    df = spark.createDataFrame([row for row in times for _ in range(2)], "seq long, id string, ts long")
+    got = sorted((r.id or "", int(r.window_start.timestamp()), r.trigger_seq or 0, r.ct)
+                 for r in window_emissions(df, size=5, delay=2, lateness=2).collect())
+    assert got == [("", 140, 0, 2), ("a", 100, 2, 2), ("a", 115, 3, 2), ("a", 115, 4, 3), ("a", 115, 4, 4),
+                   ("a", 140, 0, 2), ("b", 120, 6, 2)]
